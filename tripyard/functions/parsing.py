@@ -99,6 +99,16 @@ def parse_timestamp(c: Column | str) -> Column:
     )
 
 
+def int_div(a: Column, b: Column) -> Column:
+    """Exact floor division of whole numbers (``b`` > 0) as BIGINT.
+
+    ``a - pmod(a, b)`` is an exact multiple of ``b``, so the division has an
+    exact result and no floating-point rounding can move a value across a
+    boundary.
+    """
+    return ((a - F.pmod(a, b)) / b).cast("long")
+
+
 def utc_day(ts: Column | str) -> Column:
     """Calendar day (UTC) of a TIMESTAMP, independent of the session zone."""
     micros = F.unix_micros(_col(ts))
