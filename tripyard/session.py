@@ -47,3 +47,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (Hadoop file system of the path)."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible sub-folders of ``path`` (none if it is missing)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(p)
+        if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
+    )
