@@ -357,3 +357,24 @@ def message_roundtrip_check(log: DataFrame) -> DataFrame:
     first = F.from_json("text", MESSAGE_SCHEMA, opts)
     again = F.from_json(F.to_json(first, JSON_OPTIONS), MESSAGE_SCHEMA, opts)
     return full.select("partition", "offset", first.eqNullSafe(again).alias("same"))
+
+
+def manifest_messages(manifest: DataFrame, requests: DataFrame, at: dt.datetime) -> DataFrame:
+    """One announcement per manifest row, keyed by upload, in the log's shape."""
+    meta = requests.select("upload_id", "dataset_name", "base_url")
+    joined = manifest.join(meta, "upload_id", "left")
+    if at.tzinfo is not None:
+        at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    msg = F.struct(
+        "upload_id",
+        "dataset_name",
+        "chunk_id",
+        "filename",
+        "chunk_size_mb",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        "file_path",
+        "headers",
+        F.lit(at.strftime("%Y-%m-%dT%H:%M:%S.%f")).alias("published_at"),
+        api_endpoint(F.col("base_url"), F.col("upload_id"), F.col("filename")).alias("api_endpoint"),
+    )
+    return joined.select(F.col("upload_id").alias("key"), F.to_json(msg, JSON_OPTIONS).alias("value"), "upload_id", "chunk_id")

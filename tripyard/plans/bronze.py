@@ -66,32 +66,23 @@ def bronze_source(rows: DataFrame, at: dt.datetime) -> tuple[DataFrame, list[Obs
     return bronze.observe(unique, F.count(F.lit(1)).alias("n")), [seen, kept, unique]
 
 
-def raw_to_bronze(
+def load_rows(
     spark: SparkSession,
-    listing: DataFrame,
-    rows: DataFrame,
+    text: DataFrame,
     table: PartitionedTable,
     at: dt.datetime,
-    glob: str = raw_zone.DEFAULT_RAW_GLOB,
-    allow_missing: bool = True,
+    work: str,
+    files_read: int = 0,
+    skipped: list[tuple[str, str]] | None = None,
     null_safe: bool = True,
-    work_dir: str | None = None,
 ) -> LoadResult:
-    """Load the raw zone selected by ``glob`` into ``table`` at run time ``at``.
+    """Clean, deduplicate and create-or-upsert text rows into ``table``.
 
-    ``listing`` is a raw-zone listing (see ``sources.raw_zone``) and ``rows``
-    its text rows; for real files use ``list_raw_zone`` and
-    ``read_drifted_parquet``.  Raises when no file matches or none is
-    readable.  Returns the audit counts and the skipped files.
+    ``text`` holds raw text rows with ``file_path``, ``row_index`` and
+    ``landed_at``.  The deduplicated source is written once below ``work``
+    (its counts observed in that job); the table step reads it from there.
     """
-    work = work_dir or new_work_dir(spark, "bronze-load")
-    probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob))
-    skipped = [(r["path"], r["error"]) for r in probed.where(~F.col("readable")).select("path", "error").collect()]
-    for path, error in skipped:
-        log.warning("skipping %s: %s", path, error)
-    files_read = probed.where("readable").count()
-
-    text = raw_zone.union_raw_rows(rows, probed, allow_missing=allow_missing)
+    skipped = skipped or []
     source, (seen, kept, unique) = bronze_source(text, at)
     source.write.mode("errorifexists").option("compression", "snappy").parquet(f"{work}/source")
     staged = spark.read.schema(source.schema).parquet(f"{work}/source")
@@ -125,6 +116,36 @@ def raw_to_bronze(
     return LoadResult(audit=audit, skipped=skipped, work_dir=work, days=days)
 
 
+def raw_to_bronze(
+    spark: SparkSession,
+    listing: DataFrame,
+    rows: DataFrame,
+    table: PartitionedTable,
+    at: dt.datetime,
+    glob: str = raw_zone.DEFAULT_RAW_GLOB,
+    allow_missing: bool = True,
+    null_safe: bool = True,
+    work_dir: str | None = None,
+    probed: DataFrame | None = None,
+) -> LoadResult:
+    """Load the raw zone selected by ``glob`` into ``table`` at run time ``at``.
+
+    ``listing`` is a raw-zone listing (see ``sources.raw_zone``) and ``rows``
+    its text rows; for real files use ``list_raw_zone`` and
+    ``read_drifted_parquet``.  Raises when no file matches or none is
+    readable.  Returns the audit counts and the skipped files.
+    """
+    work = work_dir or new_work_dir(spark, "bronze-load")
+    if probed is None:
+        probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob))
+    skipped = [(r["path"], r["error"]) for r in probed.where(~F.col("readable")).select("path", "error").collect()]
+    for path, error in skipped:
+        log.warning("skipping %s: %s", path, error)
+    files_read = probed.where("readable").count()
+    text = raw_zone.union_raw_rows(rows, probed, allow_missing=allow_missing)
+    return load_rows(spark, text, table, at, work, files_read, skipped, null_safe)
+
+
 def hourly_groups(listing: DataFrame, glob: str = raw_zone.DEFAULT_RAW_GLOB) -> list[dt.datetime]:
     """The distinct landing hours of the readable files, ascending."""
     probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob))
@@ -146,11 +167,15 @@ def replay_hourly(
     the table the previous load left.  A key loaded in several hours keeps
     the latest hour's version.
     """
+    probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob)).persist()
     results = []
-    for hour in hourly_groups(listing, glob):
-        in_hour = listing.where(F.date_trunc("hour", "modified_at") == F.lit(hour).cast("timestamp_ntz"))
-        at = (hour + dt.timedelta(hours=1)).replace(tzinfo=dt.timezone.utc)
-        results.append(raw_to_bronze(spark, in_hour, rows, table, at, glob))
+    try:
+        for hour in hourly_groups(listing, glob):
+            in_hour = probed.where(F.date_trunc("hour", "modified_at") == F.lit(hour).cast("timestamp_ntz"))
+            at = (hour + dt.timedelta(hours=1)).replace(tzinfo=dt.timezone.utc)
+            results.append(raw_to_bronze(spark, listing, rows, table, at, glob, probed=in_hour))
+    finally:
+        probed.unpersist()
     return results
 
 
