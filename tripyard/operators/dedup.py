@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from tripyard import TRIP_KEY
 
-# Order that picks the surviving version of a trip: the file landed last,
-# then the greater path, then the later row in the file.
-LATEST_FIRST = [F.col("landed_at").desc(), F.col("file_path").desc(), F.col("row_index").desc()]
+# Columns that pick the surviving version of a trip, all descending: the file
+# landed last, then the greater path, then the later row in the file.
+LATEST_FIRST = ["landed_at", "file_path", "row_index"]
 
 
-def dedup_latest(df: DataFrame, keys: list[str] = TRIP_KEY, order_by: list[Column] = LATEST_FIRST) -> DataFrame:
+def dedup_latest(df: DataFrame, keys: list[str] = TRIP_KEY, order_by: list[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order_by``; NULL key parts group together.
 
-    ``order_by`` must be a total order or the survivor is arbitrary.  The
+    ``order_by`` (default: ``LATEST_FIRST`` descending) must be a total order or the survivor is arbitrary.  The
     ``row_number() = 1`` shape is planned as a window group limit, which
     keeps only the best row per key inside each map task before the shuffle,
     so a key held by a large share of all rows costs one row per task.
     """
+    if order_by is None:
+        order_by = [F.col(c).desc() for c in LATEST_FIRST]
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
