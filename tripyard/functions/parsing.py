@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # optional fraction ("1.", "1.9") or a bare fraction (".5").  The fraction is
 # dropped, so the value is truncated toward zero, as a non-ANSI cast does.
 INT_TEXT = r"^\s*([+-]?)(?:([0-9]+)(?:\.[0-9]*)?|\.[0-9]*)\s*$"
+# The same pattern with named groups, for a one-pass rewrite to sign, 0, digits.
+INT_REWRITE = r"^\s*(?<sign>[+-]?)(?:(?<digits>[0-9]+)(?:\.[0-9]*)?|\.[0-9]*)\s*$"
 
 # Floating-point text: decimal or exponent form, or NaN / Inf / Infinity in
 # any case, with optional surrounding white space.  Group 1 is the number.
@@ -42,15 +44,17 @@ def lenient_int(c: Column | str) -> Column:
     gives 2; junk, exponent forms and values outside the int range give NULL.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, INT_TEXT, 1)
-    digits = F.regexp_extract(c, INT_TEXT, 2)
-    return F.when(c.rlike(INT_TEXT), F.concat(sign, F.lit("0"), digits).try_cast("int"))
+    return F.when(c.rlike(INT_TEXT), F.regexp_replace(c, INT_REWRITE, "${sign}0${digits}").try_cast("int"))
 
 
 def lenient_float(c: Column | str) -> Column:
-    """Read text as the nearest 32-bit float; NULL for anything unreadable."""
+    """Read text as the nearest 32-bit float; NULL for anything unreadable.
+
+    The pattern admits only decimal, exponent and NaN/Infinity forms; the
+    cast itself trims the surrounding white space.
+    """
     c = _col(c)
-    return F.when(c.rlike(FLOAT_TEXT), F.regexp_extract(c, FLOAT_TEXT, 1).try_cast("float"))
+    return F.when(c.rlike(FLOAT_TEXT), c.try_cast("float"))
 
 
 def int_code(c: Column | str, default: int = -1) -> Column:
@@ -92,7 +96,8 @@ def parse_timestamp(c: Column | str) -> Column:
     result does not depend on the session time zone.
     """
     c = _col(c)
-    part = [F.regexp_extract(c, TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
+    # The layout is fixed-width, so once the pattern matches, parts are substrings.
+    part = [F.substring(c, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(
         c.rlike(TIMESTAMP_TEXT),
         F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC")),

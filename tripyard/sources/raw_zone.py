@@ -150,6 +150,20 @@ def require_same_columns(probed: DataFrame) -> None:
         )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing raw text is CPU-bound and runs before the first shuffle, so a
+    small input held in one file would be parsed by one task.  A large raw
+    zone yields many more splits than cores and is left as it is (no extra
+    shuffle); the check is made at planning time.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def _readable_side(probed: DataFrame) -> DataFrame:
     files = probed.where("readable").select(
         F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at"), "column_names"
@@ -168,7 +182,7 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     """
     if names is None:
         names = column_union(probed, [c for c in rows.columns if c not in ("file_path", "row_index")])
-    joined = rows.join(_readable_side(probed), "file_path")
+    joined = spread_small_scan(rows).join(_readable_side(probed), "file_path")
     cols = [
         F.when(F.array_contains("column_names", n), F.col(n) if n in rows.columns else F.lit(None))
         .cast("string")
