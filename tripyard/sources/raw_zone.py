@@ -174,6 +174,9 @@ def _readable_side(probed: DataFrame) -> DataFrame:
 def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Text rows of readable files, each column NULL where its file lacks it.
 
+    Columns are every text column of ``rows`` followed by any other name a
+    readable file lists, so the schema is stable whichever files a load sees.
+
     ``rows`` holds text rows of the raw zone (``file_path``, ``row_index`` and
     one column per raw column).  The listing side is one compact row per file
     and is broadcast when its size is proven small, so the rows are never
@@ -181,7 +184,8 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     time for the choice of the latest version downstream.
     """
     if names is None:
-        names = column_union(probed, [c for c in rows.columns if c not in ("file_path", "row_index")])
+        own = [c for c in rows.columns if c not in ("file_path", "row_index")]
+        names = own + [n for n in column_union(probed) if n not in own]
     joined = spread_small_scan(rows).join(_readable_side(probed), "file_path")
     cols = [
         F.when(F.array_contains("column_names", n), F.col(n) if n in rows.columns else F.lit(None))
