@@ -69,3 +69,20 @@ def test_repeat_upsert_changes_nothing(spark, scratch):
     T.upsert_table(spark, source, table, keys=KEYS, stage_dir=f"{scratch}/s2")
     assert sorted(tuple(r) for r in table.read(spark).select("k1", "k2", "v").collect()) == first
     assert table.read(spark).where(F.col("day").isNull()).count() == 1
+
+
+def test_upsert_finds_rows_whose_day_disagrees_with_their_key(spark, scratch):
+    """A row with no pickup time but a day, and one with a time but no day,
+    are still matched and replaced."""
+    schema = "t timestamp, k int, v string, day date"
+    t1 = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    start = spark.createDataFrame(
+        [(None, 1, "day-without-time", D2), (None, 9, "other", D2), (t1, 2, "time-without-day", None), (t1, 3, "x", D1)], schema
+    )
+    T.create_partitioned_table(spark, start, table)
+    source = spark.createDataFrame([(None, 1, "new1", None), (t1, 2, "new2", D1)], schema)
+    counts = T.upsert_table(spark, source, table, keys=["t", "k"], stage_dir=f"{scratch}/stage", day_source="t")
+    got = sorted((r["k"], r["v"]) for r in table.read(spark).collect())
+    assert got == [(1, "new1"), (2, "new2"), (3, "x"), (9, "other")]
+    assert (counts.updated, counts.inserted) == (2, 0)

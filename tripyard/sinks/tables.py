@@ -21,6 +21,7 @@ The overwrite is not atomic across days and needs a single writer per table.
 from __future__ import annotations
 
 import dataclasses
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from tripyard.session import new_work_dir, path_exists
 
 PARTITION_COLUMN = "pickup_day"
 
+log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
@@ -129,6 +132,35 @@ class UpsertCounts:
     days: list
 
 
+def extra_matched_days(
+    spark: SparkSession,
+    source: DataFrame,
+    table: PartitionedTable,
+    days: list,
+    keys: list[str],
+    day_source: str,
+    null_safe: bool,
+) -> list:
+    """Days outside ``days`` that hold a table row matching a source key.
+
+    Only rows whose day may disagree with their key are looked at: the NULL
+    partition, and rows with a NULL ``day_source``.  Returns a short list of
+    days (collected), usually empty.
+    """
+    target = table.read(spark)
+    if day_source not in target.columns or day_source not in keys:
+        return []
+    pc = table.partition_col
+    suspects = F.col(pc).isNull()
+    if any(d is None for d in days):
+        suspects = suspects | F.col(day_source).isNull()
+    outside = target.where(~F.coalesce(day_filter(days, pc), F.lit(False)) & suspects).select(pc, *keys)
+    src = source.select(*[F.col(k).alias("_s_" + k) for k in keys])
+    cond = [outside[k].eqNullSafe(src["_s_" + k]) if null_safe else outside[k] == src["_s_" + k] for k in keys]
+    matched = outside.join(src, cond, "left_semi").select(pc).distinct().collect()
+    return [r[0] for r in matched if r[0] not in days]
+
+
 def stage_upsert(
     spark: SparkSession,
     source: DataFrame,
@@ -137,15 +169,22 @@ def stage_upsert(
     keys: list[str] = TRIP_KEY,
     null_safe: bool = True,
     days: list | None = None,
+    day_source: str = "pickup_datetime",
 ) -> tuple[DataFrame, dict, list]:
     """Write the merged rows of the touched days to ``stage_dir``.
 
-    Returns the staged rows (read back), the change counts and the days.
-    The key holds the pickup time, so a match always lies in the source row's
-    own day; reading only those days keeps the merge exact.
+    Returns the staged rows (read back), the change counts and the days
+    rewritten.  The key holds the day's source column (``day_source``), so a
+    table row whose day agrees with it can only match a source row of the
+    same day.  Rows that break that agreement can only sit in the NULL-day
+    partition (a time without its day) or have a NULL time (a day without
+    its time); those two small sets are checked as well, with filters the
+    Parquet scan can answer from partition values and NULL counts, and any
+    day holding a matched row joins the rewrite.
     """
     if days is None:
         days = touched_days(source, table.partition_col)
+    days = list(days) + extra_matched_days(spark, source, table, days, keys, day_source, null_safe)
     target = table.read(spark).where(day_filter(days, table.partition_col))
     merged = merge_upsert(target.select(*source.columns), source, keys, null_safe=null_safe)
     labels = Observation("upsert_labels")
@@ -168,6 +207,7 @@ def upsert_table(
     null_safe: bool = True,
     stage_dir: str | None = None,
     days: list | None = None,
+    day_source: str = "pickup_datetime",
 ) -> UpsertCounts:
     """Upsert a key-unique ``source`` into ``table``, rewriting only touched days.
 
@@ -176,7 +216,10 @@ def upsert_table(
     """
     rows_before = table.read(spark).count()
     stage = stage_dir or new_work_dir(spark, "stage")
-    staged, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days)
+    staged, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days, day_source)
+    empty = set(days) - {r[0] for r in staged.select(table.partition_col).distinct().collect()}
+    if empty:
+        log.warning("days %s keep their old files: every row there was replaced by a row of another day", sorted(empty, key=str))
     overwrite_days(spark, staged, table)
     return UpsertCounts(
         rows_before=rows_before,
