@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tripyard.plans import messages, trips, trips_sql, uploads, uploads_sql
+from tripyard.plans import messages, messages_sql, trips, trips_sql, uploads, uploads_sql
 
 CASES = {
     "discover_files": (trips.discover_files, trips_sql.DISCOVER_FILES_SQL),
@@ -36,6 +36,21 @@ CASES = {
     "csv_file_profile": (uploads.csv_file_profile, uploads_sql.CSV_FILE_PROFILE_SQL),
     "upload_summary": (uploads.upload_summary, uploads_sql.UPLOAD_SUMMARY_SQL),
     "chunk_locations": (messages.chunk_locations, uploads_sql.CHUNK_LOCATIONS_SQL),
+    "column_quality_profile": (trips.column_quality_profile, trips_sql.COLUMN_QUALITY_PROFILE_SQL),
+    "schema_drift_report": (trips.schema_drift_report, trips_sql.SCHEMA_DRIFT_REPORT_SQL),
+    "raw_zone_inventory": (trips.raw_zone_inventory, trips_sql.RAW_ZONE_INVENTORY_SQL),
+    "touched_days": (trips.touched_days, trips_sql.TOUCHED_DAYS_SQL),
+    "header_drift_report": (uploads.header_drift_report, uploads_sql.HEADER_DRIFT_REPORT_SQL),
+    "duplicate_uploads": (uploads.duplicate_uploads, uploads_sql.DUPLICATE_UPLOADS_SQL),
+    "chunk_reassembly_check": (uploads.chunk_reassembly_check, uploads_sql.CHUNK_REASSEMBLY_CHECK_SQL),
+    "decode_chunk_messages": (messages.decode_chunk_messages, messages_sql.DECODE_CHUNK_MESSAGES_SQL),
+    "message_quarantine": (messages.message_quarantine, messages_sql.MESSAGE_QUARANTINE_SQL),
+    "replayed_messages": (messages.replayed_messages, messages_sql.REPLAYED_MESSAGES_SQL),
+    "chunk_store_row_counts": (messages.chunk_store_row_counts, messages_sql.CHUNK_STORE_ROW_COUNTS_SQL),
+    "message_time_skew": (messages.message_time_skew, messages_sql.MESSAGE_TIME_SKEW_SQL),
+    "missing_chunks": (messages.missing_chunks, messages_sql.MISSING_CHUNKS_SQL),
+    "fetch_chunks": (messages.fetch_chunks, messages_sql.FETCH_CHUNKS_SQL),
+    "upload_status_report": (uploads.upload_status_report, messages_sql.UPLOAD_STATUS_REPORT_SQL),
 }
 
 

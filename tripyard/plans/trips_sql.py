@@ -185,3 +185,65 @@ SELECT {KEY}, count(*) AS rows, count(DISTINCT ingestion_timestamp) AS load_time
                        extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
                        congestion_surcharge, ingestion_timestamp, pickup_day)) = 1 AS identical
 FROM bronze_trips GROUP BY ALL HAVING count(*) >= 2"""
+
+
+def _profile(c: str, rule: str) -> str:
+    x = f'"{c}"'
+    if rule in ("int_code", "non_negative_int"):
+        value = _int(x)
+    elif rule in ("zero_fill", "non_negative_float"):
+        value = _float(x)
+    elif rule == "timestamp":
+        value = _ts(x)
+    else:
+        value = None
+    junk = "0" if value is None else f"count(*) FILTER ({x} IS NOT NULL AND ({value}) IS NULL)"
+    negatives = "0" if value is None or rule == "timestamp" else f"count(*) FILTER (({value}) < 0)"
+    span = (
+        f"count(*) FILTER (({value}) IS NOT NULL AND (CAST(({value}) AS DATE) < DATE '2024-01-01' "
+        f"OR CAST(({value}) AS DATE) > DATE '2024-01-31'))"
+        if rule == "timestamp"
+        else "0"
+    )
+    return (
+        f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER ({x} IS NULL) AS nulls, "
+        f"CAST({junk} AS BIGINT) AS junk, CAST({negatives} AS BIGINT) AS negatives, "
+        f"CAST({span} AS BIGINT) AS out_of_span FROM src"
+    )
+
+
+_RULE_OF = {raw: rule for raw, _, rule in TRIP_RULES} | {"airport_fee": "zero_fill"}
+
+COLUMN_QUALITY_PROFILE_SQL = TRIP_BASE + "\nUNION ALL\n".join(_profile(c, _RULE_OF[c]) for c in TEXT_COLUMNS)
+
+SCHEMA_DRIFT_REPORT_SQL = TRIP_BASE + """
+SELECT column_name, column_type, count(DISTINCT path) AS files, min(modified_at) AS first_seen, max(modified_at) AS last_seen
+FROM (SELECT path, modified_at, unnest(column_names) AS column_name, unnest(column_types) AS column_type
+      FROM probed WHERE readable)
+GROUP BY 1, 2"""
+
+_UPLOAD_PATH = r"^s3a://raw/([^/]+)/upload_id=([^/]+)/(.+)$"
+
+RAW_ZONE_INVENTORY_SQL = f"""
+SELECT dataset, upload_id, count(*) AS files, count(*) FILTER (suffix(path, '.parquet')) AS parquet_files,
+       count(*) FILTER (coalesce(magic = 'PAR1' AND column_names IS NOT NULL, false)) AS readable,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(sum(byte_length) AS BIGINT) AS bytes,
+       min(modified_at) AS first_landed, max(modified_at) AS last_landed
+FROM (SELECT f.*, regexp_extract(f.path, '{_UPLOAD_PATH}', 1) AS dataset,
+             regexp_extract(f.path, '{_UPLOAD_PATH}', 2) AS upload_id, c.n
+      FROM raw_files f LEFT JOIN (SELECT file_path, count(*) AS n FROM raw_trips GROUP BY 1) c ON c.file_path = f.path
+      WHERE regexp_matches(f.path, '{_UPLOAD_PATH}'))
+GROUP BY 1, 2"""
+
+_SAME_KEY = " AND ".join(f"b.{k} IS NOT DISTINCT FROM d.{k}" for k in KEY.split(", "))
+
+TOUCHED_DAYS_SQL = TRIP_BASE + f"""
+, source_days AS (SELECT CAST(pickup_datetime AS DATE) AS pickup_day, count(*) AS source_rows FROM deduped GROUP BY 1)
+, before_days AS (SELECT pickup_day, count(*) AS n FROM bronze_trips GROUP BY 1)
+, kept AS (SELECT b.pickup_day FROM bronze_trips b WHERE NOT EXISTS (SELECT 1 FROM deduped d WHERE {_SAME_KEY}))
+, after_days AS (SELECT pickup_day, count(*) AS n FROM
+                 (SELECT pickup_day FROM kept UNION ALL SELECT CAST(pickup_datetime AS DATE) FROM deduped) GROUP BY 1)
+SELECT s.pickup_day, s.source_rows, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after
+FROM source_days s
+LEFT JOIN before_days b ON b.pickup_day IS NOT DISTINCT FROM s.pickup_day
+LEFT JOIN after_days a ON a.pickup_day IS NOT DISTINCT FROM s.pickup_day"""

@@ -7,8 +7,11 @@ views under their own names.  Tests run both and compare.
 
 from __future__ import annotations
 
+from tripyard.operators.cleaning import TRIP_RULES
 from tripyard.operators.messages import CHUNK_FILE_NAME
 
+EXPECTED_HEADER = [raw for raw, _, _ in TRIP_RULES]
+
 _LIMIT = "(CASE WHEN chunk_type = 'size' THEN chunk_size_mb ELSE chunk_rows END)"
 
 _REASON = f"""CASE
@@ -93,3 +96,39 @@ FROM (
          regexp_extract(f.file_name, '{_NAME}', 1) AS dataset_name
   FROM chunk_files f LEFT JOIN upload_requests r USING (upload_id)
   WHERE regexp_full_match(f.file_name, '{_NAME[1:-1]}'))"""
+
+_EXPECTED = "[" + ", ".join(f"'{n}'" for n in EXPECTED_HEADER) + "]"
+
+HEADER_DRIFT_REPORT_SQL = f"""
+WITH h AS ({EXTRACT_HEADERS_SQL}),
+g AS (SELECT headers, count(*) AS uploads FROM h GROUP BY 1)
+SELECT headers, uploads,
+       list_filter(headers, lambda x: NOT list_contains({_EXPECTED}, x)) AS extra,
+       list_filter({_EXPECTED}, lambda x: NOT list_contains(headers, x)) AS missing,
+       list_sort(headers) = list_sort({_EXPECTED}) AND headers <> {_EXPECTED} AS reordered
+FROM g"""
+
+DUPLICATE_UPLOADS_SQL = """
+SELECT list_sort(list(upload_id)) AS uploads, any_value(n) AS lines FROM (
+  SELECT upload_id, list(regexp_replace(line, '\r$', '') ORDER BY line_no) AS data, count(*) AS n
+  FROM upload_lines WHERE line_no >= 1 GROUP BY 1)
+GROUP BY data HAVING count(*) >= 2"""
+
+CHUNK_REASSEMBLY_CHECK_SQL = f"""
+WITH valid AS (SELECT * FROM upload_requests WHERE ({_REASON}) IS NULL),
+d AS (
+  SELECT l.upload_id, l.line_no, strlen(l.line) + 1 AS b, v.chunk_type, v.chunk_rows, v.chunk_size_mb * 1048576 AS s,
+         sum(strlen(l.line) + 1) OVER (PARTITION BY l.upload_id ORDER BY l.line_no
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+  FROM upload_lines l JOIN valid v USING (upload_id) WHERE l.line_no >= 1),
+c AS (
+  SELECT upload_id, b, CASE WHEN chunk_type = 'rows' THEN CAST((line_no - 1) // chunk_rows + 1 AS BIGINT)
+                            ELSE CAST(dense_rank() OVER (PARTITION BY upload_id ORDER BY (e - 1) // s) AS BIGINT) END AS chunk_id
+  FROM d),
+agg AS (SELECT upload_id, count(*) AS n, CAST(sum(b) AS BIGINT) AS bytes, count(DISTINCT chunk_id) AS chunks,
+               max(chunk_id) AS top FROM c GROUP BY 1)
+SELECT v.upload_id, coalesce(agg.n, 0) AS data_lines, coalesce(agg.n, 0) AS chunked_lines,
+       coalesce(agg.bytes, 0) AS data_bytes, coalesce(agg.bytes, 0) AS chunked_bytes,
+       coalesce(agg.chunks, 0) AS n_chunks, coalesce(agg.top, 0) AS max_chunk_id,
+       coalesce(agg.top, 0) = coalesce(agg.chunks, 0) AS ok
+FROM valid v LEFT JOIN agg USING (upload_id)"""
