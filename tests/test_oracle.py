@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from tripyard.plans import messages, messages_sql, trips, trips_sql, uploads, uploads_sql
+from tripyard.plans import landing, landing_sql, messages, messages_sql, trips, trips_sql, upload, uploads, uploads_sql
 
 CASES = {
     "discover_files": (trips.discover_files, trips_sql.DISCOVER_FILES_SQL),
@@ -51,6 +51,15 @@ CASES = {
     "missing_chunks": (messages.missing_chunks, messages_sql.MISSING_CHUNKS_SQL),
     "fetch_chunks": (messages.fetch_chunks, messages_sql.FETCH_CHUNKS_SQL),
     "upload_status_report": (uploads.upload_status_report, messages_sql.UPLOAD_STATUS_REPORT_SQL),
+    "parse_csv_chunks": (landing.parse_csv_chunks, landing_sql.PARSE_CSV_CHUNKS_SQL),
+    "landing_rejected_records": (landing.landing_rejected_records, landing_sql.LANDING_REJECTED_RECORDS_SQL),
+    "land_chunks": (landing.land_chunks, landing_sql.LAND_CHUNKS_SQL),
+    "write_raw_parquet": (landing.write_raw_parquet, landing_sql.LAND_CHUNKS_SQL),
+    "read_message_stream": (landing.read_message_stream, landing_sql.READ_MESSAGE_STREAM_SQL),
+    "upload_progress_stream": (landing.upload_progress_stream, landing_sql.UPLOAD_PROGRESS_STREAM_SQL),
+    "write_csv_chunks": (upload.write_csv_chunks, landing_sql.WRITE_CSV_CHUNKS_SQL),
+    "upload_csv": (upload.upload_csv, uploads_sql.UPLOAD_SUMMARY_SQL),
+    "stringify_columns": (trips.stringify_columns, landing_sql.STRINGIFY_COLUMNS_SQL),
 }
 
 
