@@ -97,7 +97,7 @@ def parse_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
     # The layout is fixed-width, so once the pattern matches, parts are substrings.
-    part = [F.substring(c, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    part = [F.substring(c, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(
         c.rlike(TIMESTAMP_TEXT),
         F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC")),
