@@ -271,7 +271,8 @@ def fetch_chunks(log: DataFrame, chunk_files: DataFrame) -> DataFrame:
 
     Chunk contents are the large side: they are streamed past a broadcast of
     the (size-checked) valid messages, so contents are never shuffled.  Misses
-    find the upload's stored names from a key-only projection.
+    find the upload's stored names from a key-only projection, built only for
+    uploads that have a miss.
     """
     d = decode_chunk_messages(log)
     msgs = d.where(landing_valid(d)).select("partition", "offset", "upload_id", "filename")
@@ -281,7 +282,12 @@ def fetch_chunks(log: DataFrame, chunk_files: DataFrame) -> DataFrame:
     )
     keys = chunk_files.select("upload_id", F.col("file_name").alias("filename"))
     missed = msgs.join(keys, ["upload_id", "filename"], "left_anti")
-    listing = keys.groupBy("upload_id").agg(F.sort_array(F.collect_list("filename")).alias("available"))
+    missed_uploads = missed.select("upload_id").distinct()
+    listing = (
+        keys.join(missed_uploads, "upload_id", "left_semi")
+        .groupBy("upload_id")
+        .agg(F.sort_array(F.collect_list("filename")).alias("available"))
+    )
     missed = missed.join(listing, "upload_id", "left").select(
         "partition",
         "offset",

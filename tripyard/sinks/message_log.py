@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.operators.ordered import running_total
 from tripyard.session import path_exists
 
 LOG_PARTITIONS = 3
@@ -32,10 +33,11 @@ def require_accepted(messages: DataFrame) -> None:
 def log_positions(messages: DataFrame, partitions: int = LOG_PARTITIONS, start: DataFrame | None = None) -> DataFrame:
     """Give each message a log partition and offset.
 
-    Offsets are assigned in two steps so no task holds a whole partition:
-    each upload's base offset is a running sum over per-upload message
-    counts (one row per upload), and a message's offset is its upload's base
-    plus its rank by chunk id within the upload.  ``start`` holds the next
+    Offsets are assigned without any task holding a whole partition or a
+    whole upload: an upload's base offset is a running sum over per-upload
+    counts (one row per upload); within the upload, a message's place is a
+    segmented running sum over per-chunk counts (``ordered.running_total``),
+    plus its rank among copies of the same chunk.  ``start`` holds the next
     free offset of each partition of an existing log.
     """
     placed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
@@ -46,11 +48,14 @@ def log_positions(messages: DataFrame, partitions: int = LOG_PARTITIONS, start:
         bases = bases.join(start, "partition", "left").withColumn(
             "base", F.col("base") + F.coalesce("next_offset", F.lit(0))
         ).drop("next_offset")
-    within = Window.partitionBy("partition", "key").orderBy("chunk_id", "value")
+    per_chunk = placed.groupBy("partition", "key", "chunk_id").agg(F.count(F.lit(1)).alias("n"))
+    chunk_base = running_total(per_chunk, ["partition", "key"], "chunk_id", "n", "chunk_base", inclusive=False)
+    copies = Window.partitionBy("partition", "key", "chunk_id").orderBy("value")
     return (
         placed.join(bases, ["partition", "key"])
-        .withColumn("offset", (F.col("base") + F.row_number().over(within) - 1).cast("long"))
-        .drop("base")
+        .join(chunk_base.drop("n"), ["partition", "key", "chunk_id"])
+        .withColumn("offset", (F.col("base") + F.col("chunk_base") + F.row_number().over(copies) - 1).cast("long"))
+        .drop("base", "chunk_base")
     )
 
 
@@ -83,7 +88,10 @@ def publish_to_folder(
         F.lit(at).cast("timestamp_ntz").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.repartition("partition").sortWithinPartitions("partition", "offset").write.mode("append").parquet(log_dir)
+    # Range partitioning gives each file a contiguous offset range of one
+    # partition, and splits a large partition over several tasks.
+    ranged = out.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    ranged.write.mode("append").parquet(log_dir)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = TOPIC, **options: str) -> None:

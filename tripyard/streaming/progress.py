@@ -1,26 +1,26 @@
 """Running upload progress from the message log, kept across micro-batches.
 
-State is kept per upload: for each announced chunk id, the earliest log
-position seen and that message's row count and log timestamp.  A replayed
-message for a chunk counts once, with the values of its earliest copy, even
-when a later batch delivers an earlier offset.  The state lives in the
-query's checkpointed state store; its size per upload is its number of
-chunks.
+The stream keeps one state entry per announced chunk — its earliest log
+position and that message's row count and log timestamp — as a built-in
+streaming aggregation (``min`` of a struct ordered by position), so a
+replayed message counts once with the values of its earliest copy, even when
+a later batch delivers an earlier offset.  State lives in the checkpointed
+state store and is spread by (upload, chunk), so an upload with a very large
+number of chunks is not held by one task.
+
+Each batch's updated chunk entries are written under the batch id (a replayed
+batch rewrites its own folder); the current progress per upload is
+aggregated from those entries when read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripyard.operators import messages as M
 
 PROGRESS_SCHEMA = "upload_id string, chunks long, rows long, first_published timestamp_ntz, last_published timestamp_ntz"
-STATE_SCHEMA = "chunk_ids array<long>, positions array<array<long>>, row_counts array<long>, published array<timestamp_ntz>"
 
 
 def announced_chunks(log: DataFrame) -> DataFrame:
@@ -36,55 +36,18 @@ def announced_chunks(log: DataFrame) -> DataFrame:
     )
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best: dict[int, tuple] = {}
-    if state.exists:
-        ids, positions, rows, published = state.get
-        for i, p, r, t in zip(ids, positions, rows, published):
-            best[int(i)] = (tuple(int(x) for x in p), int(r), t)
-    for pdf in batches:
-        for i, part, off, r, t in zip(pdf["chunk_id"], pdf["partition"], pdf["offset"], pdf["row_count"], pdf["published"]):
-            pos = (int(part), int(off))
-            cur = best.get(int(i))
-            if cur is None or pos < cur[0]:
-                best[int(i)] = (pos, int(r), t)
-    ids = sorted(best)
-    state.update(
-        (
-            ids,
-            [list(best[i][0]) for i in ids],
-            [best[i][1] for i in ids],
-            [pd.Timestamp(best[i][2]).to_pydatetime() for i in ids],
-        )
-    )
-    stamps = [pd.Timestamp(best[i][2]) for i in ids]
-    yield pd.DataFrame(
-        {
-            "upload_id": [key[0]],
-            "chunks": [len(ids)],
-            "rows": [sum(best[i][1] for i in ids)],
-            "first_published": [min(stamps)],
-            "last_published": [max(stamps)],
-        }
-    )
-
-
-def progress_updates(log_stream: DataFrame) -> DataFrame:
-    """Per-upload progress rows, emitted for every upload a batch touches."""
-    return (
-        announced_chunks(log_stream)
-        .groupBy("upload_id")
-        .applyInPandasWithState(_update, PROGRESS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    )
+def earliest_per_chunk(announced: DataFrame) -> DataFrame:
+    """Per (upload, chunk): the announcement at the smallest log position."""
+    first = F.min(F.struct("partition", "offset", "row_count", "published"))
+    return announced.groupBy("upload_id", "chunk_id").agg(first.alias("first"))
 
 
 def start_progress(spark: SparkSession, log_stream: DataFrame, out_dir: str, checkpoint_dir: str):
-    """Write each batch's progress updates under its batch id (replay-safe)."""
+    """Keep per-chunk state across batches; write each batch's updates."""
 
     def each(df: DataFrame, batch_id: int) -> None:
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -92,7 +55,7 @@ def start_progress(spark: SparkSession, log_stream: DataFrame, out_dir: str, che
         )
 
     return (
-        progress_updates(log_stream)
+        earliest_per_chunk(announced_chunks(log_stream))
         .writeStream.outputMode("update")
         .foreachBatch(each)
         .option("checkpointLocation", checkpoint_dir)
@@ -102,7 +65,16 @@ def start_progress(spark: SparkSession, log_stream: DataFrame, out_dir: str, che
 
 
 def current_progress(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest progress row of every upload."""
+    """Chunks, rows and first/last publish time per upload, from all updates.
+
+    A chunk's entry only ever moves to an earlier position, so the smallest
+    entry over all batches is its current one.
+    """
     updates = spark.read.parquet(out_dir)
-    latest = F.max_by(F.struct("chunks", "rows", "first_published", "last_published"), "batch_id")
-    return updates.groupBy("upload_id").agg(latest.alias("p")).select("upload_id", "p.*")
+    chunks = updates.groupBy("upload_id", "chunk_id").agg(F.min("first").alias("first"))
+    return chunks.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("chunks"),
+        F.sum("first.row_count").cast("long").alias("rows"),
+        F.min("first.published").alias("first_published"),
+        F.max("first.published").alias("last_published"),
+    )
