@@ -229,3 +229,19 @@ def upsert_table(
         kept_in_touched_days=counts["kept"],
         days=days,
     )
+
+
+def merge_into_catalog(source: DataFrame, name: str, keys: list[str] = TRIP_KEY, null_safe: bool = True) -> None:
+    """MERGE a key-unique ``source`` into a catalogue table that supports it.
+
+    For table formats with row-level MERGE (a V2 catalogue): matched rows are
+    replaced, new rows inserted, nothing else deleted.  Needs such a format
+    on the classpath; Parquet folders use ``upsert_table`` instead.
+    """
+    target = name.rsplit(".", 1)[-1]
+    cond = None
+    for k in keys:
+        t, s = F.col(f"{target}.{k}"), F.col(f"s.{k}")
+        part = t.eqNullSafe(s) if null_safe else (t == s)
+        cond = part if cond is None else cond & part
+    source.alias("s").mergeInto(name, cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()

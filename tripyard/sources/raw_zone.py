@@ -395,14 +395,13 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
             [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(g["column_names"], g["column_types"])]
         )
         df = spark.read.schema(schema).parquet(*g["paths"])
+        located = df.select(*[F.col(f"`{n}`") for n in g["column_names"]], "_metadata.file_path", "_metadata.row_index")
+        own = stringify_columns(located, keep=("file_path", "row_index"))
         frames.append(
-            df.select(
-                F.col("_metadata.file_path").alias("file_path"),
-                F.col("_metadata.row_index").alias("row_index"),
-                *[
-                    (F.col(f"`{n}`").cast("string") if n in g["column_names"] else F.lit(None).cast("string")).alias(n)
-                    for n in names
-                ],
+            own.select(
+                "file_path",
+                "row_index",
+                *[(F.col(f"`{n}`") if n in g["column_names"] else F.lit(None).cast("string")).alias(n) for n in names],
             )
         )
     rows = union_by_name(frames)
