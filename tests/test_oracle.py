@@ -70,3 +70,30 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     n = assert_same(job(spark, tables), duck(tables), sql)
     assert n >= 0
+
+
+RUN_TIME_CASES = {
+    "clean_trips": (trips.clean_trips, trips_sql.CLEANED_TRIPS_SQL),
+    "dedup_latest": (trips.dedup_latest, trips_sql.LATEST_TRIPS_SQL),
+    "merge_upsert": (trips.merge_upsert, trips_sql.MERGED_TRIPS_SQL),
+    "merge_upsert_null_unsafe": (trips.merge_upsert_null_unsafe, trips_sql.MERGED_TRIPS_NULL_UNSAFE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RUN_TIME_CASES))
+def test_job_matches_reference_sql_apart_from_run_time(spark, data_root, name, folder):
+    job, sql = RUN_TIME_CASES[name]
+    tables = f"{data_root}/{folder}"
+    df = job(spark, tables)
+    assert df.select("ingestion_timestamp").distinct().count() >= 1
+    assert_same(df.drop("ingestion_timestamp"), duck(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partition_stats_match_reference_sql(spark, data_root, folder):
+    from tripyard.plans import bronze
+
+    tables = f"{data_root}/{folder}"
+    merged = trips.merge_upsert(spark, tables).drop("change")
+    assert_same(bronze.partition_stats(merged).drop("last_ingestion"), duck(tables), trips_sql.PARTITION_STATS_SQL)

@@ -247,3 +247,35 @@ SELECT s.pickup_day, s.source_rows, coalesce(b.n, 0) AS rows_before, coalesce(a.
 FROM source_days s
 LEFT JOIN before_days b ON b.pickup_day IS NOT DISTINCT FROM s.pickup_day
 LEFT JOIN after_days a ON a.pickup_day IS NOT DISTINCT FROM s.pickup_day"""
+
+
+# Jobs whose rows carry the load's run time: these state every other column.
+_BRONZE_VALUES = (
+    "vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, rate_code_id, store_and_fwd_flag, "
+    "pu_location_id, do_location_id, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
+    "improvement_surcharge, total_amount, congestion_surcharge"
+)
+
+CLEANED_TRIPS_SQL = TRIP_BASE + f"SELECT file_path, row_index, {_BRONZE_VALUES} FROM cleaned"
+
+LATEST_TRIPS_SQL = TRIP_BASE + f"SELECT file_path, row_index, {_BRONZE_VALUES} FROM deduped"
+
+
+def _merged(match: str) -> str:
+    same = " AND ".join(match.format(k=k) for k in KEY.split(", "))
+    return TRIP_BASE + f"""
+SELECT {_BRONZE_VALUES}, pickup_day, 'kept' AS change FROM bronze_trips b
+WHERE NOT EXISTS (SELECT 1 FROM deduped d WHERE {same})
+UNION ALL
+SELECT {_BRONZE_VALUES}, CAST(pickup_datetime AS DATE) AS pickup_day,
+       CASE WHEN EXISTS (SELECT 1 FROM bronze_trips b WHERE {same}) THEN 'updated' ELSE 'inserted' END AS change
+FROM deduped d"""
+
+
+MERGED_TRIPS_SQL = _merged("b.{k} IS NOT DISTINCT FROM d.{k}")
+
+MERGED_TRIPS_NULL_UNSAFE_SQL = _merged("b.{k} = d.{k}")
+
+PARTITION_STATS_SQL = f"""
+SELECT pickup_day, count(*) AS rows, count(DISTINCT ({KEY})) AS distinct_keys, {money_sum('total_amount')} AS revenue
+FROM ({MERGED_TRIPS_SQL}) GROUP BY 1"""
