@@ -129,3 +129,22 @@ def test_duplicate_uploads_matches_brute_force(spark):
             seqs.setdefault(data, []).append(u)
     want = sorted((tuple(sorted(us)), len(k)) for k, us in seqs.items() if len(us) > 1)
     assert got == want
+
+
+def _brute_size_chunks(texts, size):
+    ids, end, blocks = [], 0, {}
+    for t in texts:
+        end += len(t.encode("utf-8")) + 1
+        block = (end - 1) // size
+        blocks.setdefault(block, len(blocks) + 1)
+        ids.append(blocks[block])
+    return ids
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    texts=st.lists(st.text(alphabet="ab,é😀\r ", max_size=12), min_size=1, max_size=40),
+    size=st.integers(min_value=1, max_value=30),
+)
+def test_chunk_by_size_matches_brute_force(spark, texts, size):
+    assert _size_chunks(spark, texts, size) == _brute_size_chunks(texts, size)
