@@ -312,24 +312,19 @@ VALUE_COLUMNS = [c for c in cleaning.BRONZE_COLUMNS if c not in TRIP_KEY and c !
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip keys that arrive more than once, with their number of versions.
 
-    Versions are counted in two aggregation steps (per key and values, then
-    per key), both pre-aggregated before their shuffle; NaN equals NaN and
-    NULL equals NULL in the grouping.
+    One aggregation per key counts rows, distinct files and distinct value
+    combinations; the two distinct counts are pre-aggregated on (key, value)
+    before the shuffle, and NaN equals NaN and NULL equals NULL in them.
     """
     rows = cleaned(spark, tables_dir)
-    per_version = rows.groupBy(*TRIP_KEY, *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    versions = per_version.groupBy(*TRIP_KEY).agg(
-        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("versions")
+    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS], dedup.null_key_mask(VALUE_COLUMNS).alias("_nulls"))
+    per_key = rows.groupBy(*TRIP_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(values).alias("versions"),
+        F.countDistinct("file_path").alias("files"),
     )
-    files = rows.groupBy(*TRIP_KEY).agg(F.countDistinct("file_path").alias("files"))
-    multi = versions.where(F.col("rows") >= 2)
-    joined = multi.join(files, [multi[k].eqNullSafe(files[k]) for k in TRIP_KEY], "left")
-    return joined.select(
-        *[multi[k] for k in TRIP_KEY],
-        "rows",
-        "versions",
-        "files",
-        (F.col("versions") == 1).alias("exact_repeat"),
+    return per_key.where(F.col("rows") >= 2).select(
+        *TRIP_KEY, "rows", "versions", "files", (F.col("versions") == 1).alias("exact_repeat")
     )
 
 
