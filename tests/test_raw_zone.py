@@ -95,3 +95,14 @@ def test_real_files_with_drifting_types(spark, scratch):
     # Each file keeps its own type's text: FLOAT 0.1 prints as 0.1, not 0.10000000149.
     assert got == [("1", "0.1"), ("2", "2.5"), ("3.0", "0.1"), ("4", " 1.25 ")]
     assert sorted(r["row_index"] for r in rows.collect()) == [0, 0, 0, 1]
+
+
+def test_chunk_store_folder_reads_one_row_per_file(spark, scratch):
+    from tripyard.streaming.landing import read_chunk_store
+
+    for upload, name, content in [("u1", "taxi_1_5.csv", "A,B\n1,2\n"), ("u1", "taxi_2_5.csv", "A,B\r\n3,4\r\n"), ("u2", "g_1_9.csv", "A\n")]:
+        os.makedirs(os.path.join(scratch, "chunks", upload), exist_ok=True)
+        with open(os.path.join(scratch, "chunks", upload, name), "w", newline="") as f:
+            f.write(content)
+    got = sorted((r["upload_id"], r["file_name"], r["content"]) for r in read_chunk_store(spark, f"{scratch}/chunks").collect())
+    assert got == [("u1", "taxi_1_5.csv", "A,B\n1,2\n"), ("u1", "taxi_2_5.csv", "A,B\r\n3,4\r\n"), ("u2", "g_1_9.csv", "A\n")]

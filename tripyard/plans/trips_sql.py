@@ -226,7 +226,7 @@ _UPLOAD_PATH = r"^s3a://raw/([^/]+)/upload_id=([^/]+)/(.+)$"
 
 RAW_ZONE_INVENTORY_SQL = f"""
 SELECT dataset, upload_id, count(*) AS files, count(*) FILTER (suffix(path, '.parquet')) AS parquet_files,
-       count(*) FILTER (coalesce(magic = 'PAR1' AND column_names IS NOT NULL, false)) AS readable,
+       count(*) FILTER (coalesce(suffix(path, '.parquet') AND magic = 'PAR1' AND column_names IS NOT NULL, false)) AS readable,
        CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(sum(byte_length) AS BIGINT) AS bytes,
        min(modified_at) AS first_landed, max(modified_at) AS last_landed
 FROM (SELECT f.*, regexp_extract(f.path, '{_UPLOAD_PATH}', 1) AS dataset,

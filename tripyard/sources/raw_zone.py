@@ -267,7 +267,9 @@ def raw_zone_inventory(listing: DataFrame, rows: DataFrame) -> DataFrame:
         "byte_length",
         "modified_at",
         F.col("path").endswith(".parquet").alias("is_parquet"),
-        ((F.col("magic") == "PAR1") & F.col("column_names").isNotNull()).alias("is_readable"),
+        (F.col("path").endswith(".parquet") & (F.col("magic") == "PAR1") & F.col("column_names").isNotNull()).alias(
+            "is_readable"
+        ),
     )
     counts = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"))
     joined = files.join(counts, files.path == counts.file_path, "left")
