@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, on the sf0.01 tables and the odd tables
+"""Jobs against their expected-result SQL, on the sf0.01 tables and the odd tables
 (nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_expected_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     tables = f"{data_root}/{folder}"
     n = assert_same(job(spark, tables), duck(tables), sql)
@@ -82,7 +82,7 @@ RUN_TIME_CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(RUN_TIME_CASES))
-def test_job_matches_reference_sql_apart_from_run_time(spark, data_root, name, folder):
+def test_job_matches_expected_sql_apart_from_run_time(spark, data_root, name, folder):
     job, sql = RUN_TIME_CASES[name]
     tables = f"{data_root}/{folder}"
     df = job(spark, tables)
@@ -91,7 +91,7 @@ def test_job_matches_reference_sql_apart_from_run_time(spark, data_root, name, f
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_partition_stats_match_reference_sql(spark, data_root, folder):
+def test_partition_stats_match_expected_sql(spark, data_root, folder):
     from tripyard.plans import bronze
 
     tables = f"{data_root}/{folder}"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the landing, streaming and chunk-writing jobs.
+"""Expected-result SQL (DuckDB) for the landing, streaming and chunk-writing jobs.
 
 The streaming jobs' final results do not depend on batching, so one query
 over the whole log states them.  CSV records are split with the same field

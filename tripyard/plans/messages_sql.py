@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the message-log and chunk-store jobs.
+"""Expected-result SQL (DuckDB) for the message-log and chunk-store jobs.
 
 Each constant states in plain SQL what one job of ``plans.messages`` (or
 ``plans.uploads.upload_status_report``) returns, over the tables registered

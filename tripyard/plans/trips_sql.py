@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the raw-zone and trip jobs in ``plans.trips``.
+"""Expected-result SQL (DuckDB) for the raw-zone and trip jobs in ``plans.trips``.
 
 Each constant states in plain SQL what one job returns, over the tables
 registered as views under their own names (``raw_files``, ``raw_trips``,

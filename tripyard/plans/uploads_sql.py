@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the upload and chunk-store jobs.
+"""Expected-result SQL (DuckDB) for the upload and chunk-store jobs.
 
 Each constant states in plain SQL what one job of ``plans.uploads`` (or
 ``plans.messages.chunk_locations``) returns, over the tables registered as
