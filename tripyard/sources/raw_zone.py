@@ -113,16 +113,19 @@ def probe_files(discovered: DataFrame, require_readable: bool = True) -> DataFra
     return probed
 
 
-def column_union(probed: DataFrame, preferred_order: list[str] | None = None) -> list[str]:
+def column_union(
+    probed: DataFrame, preferred_order: list[str] | None = None, lists: list[list[str]] | None = None
+) -> list[str]:
     """Union of the readable files' column names, in a stable order.
 
     Only the distinct column-name lists reach the driver; there are few.
     Names in ``preferred_order`` come first in that order, others follow in
     first-seen order.
     """
-    lists = [r[0] for r in probed.where("readable").select("column_names").distinct().collect()]
+    if lists is None:
+        lists = schema_lists(probed)
     seen: list[str] = []
-    for names in sorted(lists, key=lambda x: (len(x), x)):
+    for names in lists:
         for n in names:
             if n not in seen:
                 seen.append(n)
@@ -164,11 +167,26 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def _readable_side(probed: DataFrame) -> DataFrame:
-    files = probed.where("readable").select(
-        F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at"), "column_names"
-    )
-    return bounded_broadcast(files)
+def schema_lists(probed: DataFrame) -> list[list[str]]:
+    """The distinct column-name lists of readable files (few), in a stable order."""
+    lists = [list(r[0]) for r in probed.where("readable").select("column_names").distinct().collect()]
+    return sorted(lists, key=lambda x: (len(x), x))
+
+
+def compact_files(probed: DataFrame, lists: list[list[str]]) -> DataFrame:
+    """One compact row per readable file: ``file_path, landed_at, schema_id``.
+
+    The schema id indexes ``lists``; carrying it instead of the column-name
+    array keeps the broadcast side near a hundred bytes per file.
+    """
+    spark = probed.sparkSession
+    ids = spark.createDataFrame(list(enumerate(lists)), "schema_id int, column_names array<string>")
+    files = probed.where("readable").join(F.broadcast(ids), "column_names")
+    return files.select(F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at"), "schema_id")
+
+
+def _readable_side(probed: DataFrame, lists: list[list[str]] | None = None) -> DataFrame:
+    return bounded_broadcast(compact_files(probed, lists if lists is not None else schema_lists(probed)))
 
 
 def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -179,20 +197,22 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
 
     ``rows`` holds text rows of the raw zone (``file_path``, ``row_index`` and
     one column per raw column).  The listing side is one compact row per file
-    and is broadcast when its size is proven small, so the rows are never
-    shuffled for this join.  ``landed_at`` carries the file's modification
-    time for the choice of the latest version downstream.
+    (path, landing time, schema id) and is broadcast when its size is proven
+    small, so the rows are never shuffled for this join; which schemas hold
+    which column is decided on the driver from the few distinct schemas.
+    ``landed_at`` carries the file's modification time for the choice of the
+    latest version downstream.
     """
+    lists = schema_lists(probed)
     if names is None:
         own = [c for c in rows.columns if c not in ("file_path", "row_index")]
-        names = own + [n for n in column_union(probed) if n not in own]
-    joined = spread_small_scan(rows).join(_readable_side(probed), "file_path")
-    cols = [
-        F.when(F.array_contains("column_names", n), F.col(n) if n in rows.columns else F.lit(None))
-        .cast("string")
-        .alias(n)
-        for n in names
-    ]
+        names = own + [n for n in column_union(probed, lists=lists) if n not in own]
+    joined = spread_small_scan(rows).join(_readable_side(probed, lists), "file_path")
+    cols = []
+    for n in names:
+        having = [i for i, names_of in enumerate(lists) if n in names_of]
+        value = F.col(f"`{n}`") if n in rows.columns else F.lit(None)
+        cols.append(F.when(F.col("schema_id").isin(having), value).cast("string").alias(n))
     return joined.select("file_path", "row_index", *cols, "landed_at")
 
 
@@ -222,8 +242,12 @@ def stringify_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def stringify_long(rows: DataFrame, probed: DataFrame) -> DataFrame:
     """Long form of the text rows: one row per (row, column the file lists)."""
     value_cols = [c for c in rows.columns if c not in ("file_path", "row_index")]
-    by_name = F.create_map(*[x for c in value_cols for x in (F.lit(c), F.col(c).cast("string"))])
-    joined = rows.join(_readable_side(probed), "file_path")
+    by_name = F.create_map(*[x for c in value_cols for x in (F.lit(c), F.col(f"`{c}`").cast("string"))])
+    lists = schema_lists(probed)
+    schemas = F.broadcast(
+        rows.sparkSession.createDataFrame(list(enumerate(lists)), "schema_id int, column_names array<string>")
+    )
+    joined = rows.join(_readable_side(probed, lists), "file_path").join(schemas, "schema_id")
     return joined.select(
         "file_path", "row_index", F.explode("column_names").alias("column_name"), by_name.alias("_values")
     ).select("file_path", "row_index", "column_name", F.element_at("_values", F.col("column_name")).alias("value"))
