@@ -185,10 +185,21 @@ def compact_files(probed: DataFrame, lists: list[list[str]]) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at"), "schema_id")
 
 
+# Up to this many selected files, their paths are also pushed into the row
+# scan as an IN filter, so Parquet statistics can skip other files' rows.
+PUSHDOWN_MAX_FILES = 10_000
+
+
 def _readable_side(probed: DataFrame, lists: list[list[str]] | None = None) -> DataFrame:
     return bounded_broadcast(compact_files(probed, lists if lists is not None else schema_lists(probed)))
 
 
+def _selected_paths(files: DataFrame) -> list[str] | None:
+    """The selected file paths when there are few of them, else None."""
+    got = [r[0] for r in files.select("file_path").limit(PUSHDOWN_MAX_FILES + 1).collect()]
+    return got if len(got) <= PUSHDOWN_MAX_FILES else None
+
+
 def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Text rows of readable files, each column NULL where its file lacks it.
 
@@ -200,6 +211,8 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     (path, landing time, schema id) and is broadcast when its size is proven
     small, so the rows are never shuffled for this join; which schemas hold
     which column is decided on the driver from the few distinct schemas.
+    When few files are selected (an hourly load), their paths also filter
+    the row scan, where Parquet statistics can skip other files' rows.
     ``landed_at`` carries the file's modification time for the choice of the
     latest version downstream.
     """
@@ -207,7 +220,14 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     if names is None:
         own = [c for c in rows.columns if c not in ("file_path", "row_index")]
         names = own + [n for n in column_union(probed, lists=lists) if n not in own]
-    joined = spread_small_scan(rows).join(_readable_side(probed, lists), "file_path")
+    files = compact_files(probed, lists)
+    paths = _selected_paths(files)
+    if paths is not None:
+        rows = rows.where(F.col("file_path").isin(paths))
+        side = F.broadcast(files)
+    else:
+        side = bounded_broadcast(files)
+    joined = spread_small_scan(rows).join(side, "file_path")
     cols = []
     for n in names:
         having = [i for i, names_of in enumerate(lists) if n in names_of]
