@@ -53,6 +53,7 @@ class LoadResult:
     skipped: list[tuple[str, str]]
     work_dir: str
     days: list
+    at: dt.datetime | None = None
 
 
 def bronze_source(rows: DataFrame, at: dt.datetime) -> tuple[DataFrame, list[Observation]]:
@@ -113,7 +114,7 @@ def load_rows(
     audit.as_frame(spark).write.mode("overwrite").parquet(f"{work}/audit")
     if skipped:
         spark.createDataFrame(skipped, "path string, error string").write.mode("overwrite").parquet(f"{work}/skipped")
-    return LoadResult(audit=audit, skipped=skipped, work_dir=work, days=days)
+    return LoadResult(audit=audit, skipped=skipped, work_dir=work, days=days, at=at)
 
 
 def raw_to_bronze(
@@ -197,3 +198,11 @@ def create_table_from_raw(
         raise ValueError(f"{table.name or table.path} already exists")
     raw_to_bronze(spark, listing, rows, table, at)
     return table.read(spark).select(*BRONZE_ORDER)
+
+
+def load_history(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """One row per load: its run time and audit counts, in load order."""
+    fields = [f.name for f in dataclasses.fields(LoadAudit)]
+    rows = [(i + 1, r.at, *[int(getattr(r.audit, f)) for f in fields]) for i, r in enumerate(results)]
+    schema = "load_no int, run_at timestamp, " + ", ".join(f"{f} bigint" for f in fields)
+    return spark.createDataFrame(rows, schema)
