@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.llm import exact_dedup, language, mixing
-from tripyard.llm.corpus import read_table, saved
+from tripyard.llm import byte_bpe, exact_dedup, jaccard_join, language, mixing
+from tripyard.llm.corpus import read_table, saved, text_or_empty
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -23,15 +23,27 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return jaccard_join.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources asks for."""
     return mixing.take_mix(docs)
 
 
+def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every document that the mix takes, ready for training."""
+    return docs.select("doc_id", "source", byte_bpe.encode(text_or_empty(), byte_bpe.read_vocabulary()).alias("ids"))
+
+
 STAGES = [
     ("identify languages", identify_languages),
     ("drop exact copies", drop_exact_copies),
+    ("drop near copies", drop_near_copies),
     ("mix sources", mix_sources),
+    ("encode tokens", encode_tokens),
 ]
 
 
