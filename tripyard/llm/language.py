@@ -15,7 +15,8 @@ ORDERS = (1, 2, 3)
 BUCKETS = 1 << 13
 PIECE_BYTES = 2048
 LANDMARKS = 400
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 200
+SAMPLE_CHARS = 50_000
 RIDGE = 1e-3
 UNKNOWN = "und"
 
@@ -47,7 +48,8 @@ def _presence(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _unit(has: np.ndarray) -> np.ndarray:
     """Rows scaled so that a dot product is the share of n-grams two pieces have in common."""
-    return has / np.sqrt(np.maximum(has.sum(axis=1, keepdims=True), 1))
+    has /= np.sqrt(np.maximum(has.sum(axis=1, keepdims=True), 1))
+    return has
 
 
 class LanguageModel:
@@ -113,10 +115,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on a bounded sample: about ``per_language`` labelled documents of each language.
 
+    Only texts of up to ``SAMPLE_CHARS`` characters are learned from, which
+    bounds what the driver holds; predictions read texts of any length.
+
     ``learn_from`` limits which rows may be learned from.  Documents are
     picked by a hash of their id, so the sample is the same on every run.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (F.length(text_col) <= SAMPLE_CHARS))
     if learn_from is not None:
         labelled = labelled.where(learn_from)
     counts = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
@@ -124,8 +129,8 @@ def fit_languages(
         return train([], [])
     share = F.element_at(F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, per_language / n)]), F.col(lang_col))
     luck = F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) / 1_000_003
-    # Only the sample's texts reach the driver; one long text counts with its first pieces.
-    sample = labelled.where(luck < share).select(id_col, lang_col, F.substring(text_col, 1, 4 * PIECE_BYTES).alias("text"))
+    # Only the sample's texts reach the driver.
+    sample = labelled.where(luck < share).select(id_col, lang_col, text_col)
     rows = sorted(sample.collect(), key=lambda r: (r[0], r[1], r[2]))
     return train([r[2].encode() for r in rows], [r[1] for r in rows])
 
