@@ -27,7 +27,7 @@ FLOAT_TEXT = (
 
 # The one timestamp layout raw trips use: yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000

@@ -77,8 +77,8 @@ def integer_field(v: Column, name: str) -> Column:
 
 
 def parsed_values(log: DataFrame) -> DataFrame:
-    """The log with ``text`` (UTF-8 value), ``v`` (VARIANT) and ``is_object``."""
-    text = F.decode(F.col("value"), "UTF-8")
+    """The log with ``text`` (the value, NULL unless valid UTF-8), ``v`` (VARIANT) and ``is_object``."""
+    text = F.try_validate_utf8(F.col("value").cast("string"))
     v = F.try_parse_json(text)
     return (
         log.withColumn("text", text)

@@ -14,7 +14,7 @@ import dataclasses
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions import parsing as P
@@ -147,10 +147,15 @@ def raw_to_bronze(
     return load_rows(spark, text, table, at, work, files_read, skipped, null_safe)
 
 
+def landing_hour() -> Column:
+    """The start of the hour of ``modified_at``, whatever the session time zone."""
+    return F.concat(F.substring(F.col("modified_at").cast("timestamp_ntz").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def hourly_groups(listing: DataFrame, glob: str = raw_zone.DEFAULT_RAW_GLOB) -> list[dt.datetime]:
     """The distinct landing hours of the readable files, ascending."""
     probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob))
-    hours = probed.where("readable").select(F.date_trunc("hour", "modified_at").alias("h")).distinct()
+    hours = probed.where("readable").select(landing_hour().alias("h")).distinct()
     return sorted(r["h"] for r in hours.collect())
 
 
@@ -172,7 +177,7 @@ def replay_hourly(
     results = []
     try:
         for hour in hourly_groups(listing, glob):
-            in_hour = probed.where(F.date_trunc("hour", "modified_at") == F.lit(hour).cast("timestamp_ntz"))
+            in_hour = probed.where(landing_hour() == F.lit(hour).cast("timestamp_ntz"))
             at = (hour + dt.timedelta(hours=1)).replace(tzinfo=dt.timezone.utc)
             results.append(raw_to_bronze(spark, listing, rows, table, at, glob, probed=in_hour))
     finally:

@@ -8,7 +8,7 @@ text rules the Spark code uses (``functions.parsing``).
 
 from __future__ import annotations
 
-from tripyard.functions.parsing import FLOAT_TEXT, INT_TEXT, TIMESTAMP_TEXT
+from tripyard.functions.parsing import FLOAT_TEXT, INT_TEXT
 from tripyard.operators.cleaning import TRIP_RULES
 
 TEXT_COLUMNS = [raw for raw, _, _ in TRIP_RULES] + ["airport_fee"]
@@ -33,7 +33,7 @@ def _float(x: str) -> str:
 
 
 def _ts(x: str) -> str:
-    return f"CASE WHEN regexp_full_match({x}, {_q(TIMESTAMP_TEXT[1:-1])}) THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END"
+    return f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]') THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END"
 
 
 def _rule(rule: str, x: str) -> str:

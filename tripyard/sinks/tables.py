@@ -21,7 +21,6 @@ The overwrite is not atomic across days and needs a single writer per table.
 from __future__ import annotations
 
 import dataclasses
-import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,6 @@ from tripyard.session import new_work_dir, path_exists
 
 PARTITION_COLUMN = "pickup_day"
 
-log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -66,7 +64,7 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: Partitio
     For a catalogue table the namespace is created first if missing.  Rows
     with a NULL day land in the default (NULL) partition.
     """
-    rows = df.repartition(table.partition_col)
+    rows = df.hint("rebalance", F.col(table.partition_col))
     if table.name is not None:
         if "." in table.name:
             ns = table.name.rsplit(".", 1)[0]
@@ -87,7 +85,7 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: Partitio
 
 def overwrite_days(spark: SparkSession, staged: DataFrame, table: PartitionedTable) -> None:
     """Replace exactly the days present in ``staged``; other days stay."""
-    rows = staged.repartition(table.partition_col)
+    rows = staged.hint("rebalance", F.col(table.partition_col))
     if table.name is not None:
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key, None)
@@ -109,6 +107,18 @@ def overwrite_days(spark: SparkSession, staged: DataFrame, table: PartitionedTab
         )
 
 
+def clear_day(spark: SparkSession, like: DataFrame, table: PartitionedTable, day) -> None:
+    """Overwrite one day with no rows: every row there moved to another day."""
+    pc = table.partition_col
+    if table.name is not None:
+        columns = ", ".join(f"`{c}`" for c in spark.table(table.name).columns if c != pc)
+        value = "NULL" if day is None else f"DATE'{day}'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({pc} = {value}) SELECT {columns} FROM {table.name} WHERE false")
+    else:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        like.drop(pc).where(F.lit(False)).write.mode("overwrite").parquet(f"{table.path}/{pc}={folder}")
+
+
 def touched_days(source: DataFrame, partition_col: str = PARTITION_COLUMN) -> list:
     """The distinct days of a load's source (NULL included), collected once."""
     return [r[0] for r in source.select(partition_col).distinct().collect()]
@@ -218,9 +228,9 @@ def upsert_table(
     stage = stage_dir or new_work_dir(spark, "stage")
     staged, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days, day_source)
     empty = set(days) - {r[0] for r in staged.select(table.partition_col).distinct().collect()}
-    if empty:
-        log.warning("days %s keep their old files: every row there was replaced by a row of another day", sorted(empty, key=str))
     overwrite_days(spark, staged, table)
+    for day in empty:
+        clear_day(spark, staged, table, day)
     return UpsertCounts(
         rows_before=rows_before,
         rows_after=table.read(spark).count(),

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,21 +186,10 @@ def compact_files(probed: DataFrame, lists: list[list[str]]) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), F.col("modified_at").alias("landed_at"), "schema_id")
 
 
-# Up to this many selected files, their paths are also pushed into the row
-# scan as an IN filter, so Parquet statistics can skip other files' rows.
-PUSHDOWN_MAX_FILES = 10_000
-
-
 def _readable_side(probed: DataFrame, lists: list[list[str]] | None = None) -> DataFrame:
     return bounded_broadcast(compact_files(probed, lists if lists is not None else schema_lists(probed)))
 
 
-def _selected_paths(files: DataFrame) -> list[str] | None:
-    """The selected file paths when there are few of them, else None."""
-    got = [r[0] for r in files.select("file_path").limit(PUSHDOWN_MAX_FILES + 1).collect()]
-    return got if len(got) <= PUSHDOWN_MAX_FILES else None
-
-
 def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Text rows of readable files, each column NULL where its file lacks it.
 
@@ -211,8 +201,6 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     (path, landing time, schema id) and is broadcast when its size is proven
     small, so the rows are never shuffled for this join; which schemas hold
     which column is decided on the driver from the few distinct schemas.
-    When few files are selected (an hourly load), their paths also filter
-    the row scan, where Parquet statistics can skip other files' rows.
     ``landed_at`` carries the file's modification time for the choice of the
     latest version downstream.
     """
@@ -220,14 +208,7 @@ def scan_drifted_rows(rows: DataFrame, probed: DataFrame, names: list[str] | Non
     if names is None:
         own = [c for c in rows.columns if c not in ("file_path", "row_index")]
         names = own + [n for n in column_union(probed, lists=lists) if n not in own]
-    files = compact_files(probed, lists)
-    paths = _selected_paths(files)
-    if paths is not None:
-        rows = rows.where(F.col("file_path").isin(paths))
-        side = F.broadcast(files)
-    else:
-        side = bounded_broadcast(files)
-    joined = spread_small_scan(rows).join(side, "file_path")
+    joined = spread_small_scan(rows).join(_readable_side(probed, lists), "file_path")
     cols = []
     for n in names:
         having = [i for i, names_of in enumerate(lists) if n in names_of]
@@ -382,7 +363,8 @@ def _probe_footers(batches):
                     schema = pq.ParquetFile(f).schema_arrow
                 n = [fld.name for fld in schema]
                 t = [_spark_type_name(fld.type) for fld in schema]
-            except Exception:
+            except pa.ArrowInvalid:
+                # Not Parquet, or a broken footer; storage and permission errors stop the job.
                 n, t = None, None
             magic.append(m or "")
             names.append(n)
@@ -412,9 +394,12 @@ def list_raw_zone(spark: SparkSession, root_glob: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(root_glob)
         .select(
-            "path",
+            # Written as in the rows read later, with blanks and the like percent-encoded.
+            F.col("_metadata.file_path").alias("path"),
             F.col("length").alias("byte_length"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.convert_timezone(
+                F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
+            ).alias("modified_at"),
         )
     )
     return files.mapInArrow(_probe_footers, LISTING_SCHEMA)
@@ -440,7 +425,7 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
         schema = T.StructType(
             [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(g["column_names"], g["column_types"])]
         )
-        df = spark.read.schema(schema).parquet(*g["paths"])
+        df = spark.read.schema(schema).parquet(*[unquote(p) for p in g["paths"]])
         located = df.select(*[F.col(f"`{n}`") for n in g["column_names"]], "_metadata.file_path", "_metadata.row_index")
         own = stringify_columns(located, keep=("file_path", "row_index"))
         frames.append(

@@ -69,12 +69,12 @@ def apply_batch(
         return
     bronze_rows = newer.select(*BRONZE_ORDER)
     if table.exists(spark):
-        T.upsert_table(spark, bronze_rows, table, stage_dir=f"{cand_dir}/merged-table")
+        T.upsert_table(spark, bronze_rows, table)
     else:
         T.create_partitioned_table(spark, bronze_rows, table)
     version_rows = newer.select(*TRIP_KEY, "version", "pickup_day")
     if versions.exists(spark):
-        T.upsert_table(spark, version_rows, versions, stage_dir=f"{cand_dir}/merged-versions")
+        T.upsert_table(spark, version_rows, versions)
     else:
         T.create_partitioned_table(spark, version_rows, versions)
 
