@@ -111,8 +111,9 @@ def test_near_duplicates(docs):
 
 def test_large_clusters_are_compared_in_blocks(docs):
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
-    small = jaccard_join.components(jaccard_join.similar_links(texts, compared=2))
-    whole = jaccard_join.components(jaccard_join.similar_links(texts))
+    rows = jaccard_join.sketched(texts)
+    small = jaccard_join.components(jaccard_join.similar_links(texts, rows, compared=2))
+    whole = jaccard_join.components(jaccard_join.similar_links(texts, rows))
     assert by_id(small) == by_id(whole) != {}
 
 

@@ -21,6 +21,10 @@ PERCENT = 80
 SPARE_PARTS = 4
 THIN = 3
 COMPARED_SETS = 2_000
+COMPARED_SKETCHES = 10_000
+SKETCH_WORDS = 64
+# Kinds of rows beside the parts of sketches, whose kind is a size band.
+DOCUMENT, EQUAL, CLOSE = -1, -2, -3
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -52,8 +56,8 @@ def size_bands(percent: int) -> list[int]:
     return ends
 
 
-def sketch_keys(tokens: np.ndarray, bands: list[int], percent: int) -> np.ndarray:
-    """One key per part of a set's parity sketch, for its band and the one below.
+def sketch_keys(tokens: np.ndarray, bands: list[int], percent: int) -> list[tuple[int, np.ndarray]]:
+    """One key per part of a set's parity sketch, for the band below its own and for its own.
 
     Each shingle falls into a part and flips bits there (XOR of its hash), so
     parts that differ number at most the shingles in which two sets differ.
@@ -66,59 +70,166 @@ def sketch_keys(tokens: np.ndarray, bands: list[int], percent: int) -> np.ndarra
     for band in (own - 1, own):
         if band < 0:
             continue
-        sizes = bands[band + 1] + bands[band + 2] - 2
-        parts = sizes * (100 - percent) // (100 + percent) + 1 + SPARE_PARTS
+        parts = most_different(band, bands, percent) + 1 + SPARE_PARTS
         part = (tokens % np.uint64(parts)).astype(np.int64)
         flips = np.zeros(parts, np.uint64)
         np.bitwise_xor.at(flips, part, _mix(tokens))
         full = np.bincount(part, minlength=parts) >= THIN
         key = _mix(flips + _mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        keys.append(key if (~full).sum() > SPARE_PARTS else key[full])
-    return np.concatenate(keys)
+        keys.append((band, key if (~full).sum() > SPARE_PARTS else key[full]))
+    return keys
 
 
 def _signature(tokens: np.ndarray) -> tuple[int, int, int]:
     return len(tokens), int(np.bitwise_xor.reduce(_mix(tokens))), int(_mix(tokens ^ np.uint64(0x5BF03635)).sum())
 
 
-def candidate_links(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Links between documents that share a sketch key (a, b); equal marks sets known to be equal.
+def most_different(band: int, bands: list[int], percent: int) -> int:
+    """In how many shingles two similar sets can differ, if one is in ``band`` and the other there or one above."""
+    return (bands[band + 1] + bands[band + 2] - 2) * (100 - percent) // (100 + percent)
 
-    Every document links to the smallest one with the same key.  Equal sets
-    and shared keys met within a task are linked there, so a common key sends
-    one row per task.
+
+def sketch_words(band: int, bands: list[int]) -> int:
+    """Length of the bit sketches of a band, in words of 64 bits: about a bit for each shingle."""
+    return min(SKETCH_WORDS, 1 << max(0, (bands[band + 1] - 1).bit_length() - 6))
+
+
+def bit_sketch(tokens: np.ndarray, words: int) -> np.ndarray:
+    """Parity of the shingles that fall on each bit; sketches differ in at most as many bits as sets in shingles."""
+    bit = (_mix(tokens ^ np.uint64(0x2545F491)) % np.uint64(64 * words)).astype(np.int64)
+    return np.packbits(np.bincount(bit, minlength=64 * words) & 1).view(np.uint64)
+
+
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch (or rows of sketches) that a shorter length would have given."""
+    while sketch.shape[-1] > words:
+        half = sketch.shape[-1] // 2
+        sketch = sketch[..., :half] ^ sketch[..., half:]
+    return sketch
+
+
+def sketched(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Sketches of all documents, and the sketch parts that several documents share.
+
+    ``kind`` tells the rows apart: DOCUMENT has the number of shingles in
+    ``other`` and the bit sketch; EQUAL and CLOSE link a document to
+    ``other``; from 0 on it is the size band of a part that ``members``
+    documents share, ``low`` and ``who`` telling which.
+
+    Within a batch, documents whose sketches are within half the allowed
+    difference of the first one with the same part are linked to it and
+    represented by it, so a family of copies sends few rows for each part.
+    Representatives of similar documents then differ by at most twice the
+    allowed difference, which is what ``close_links`` looks for.
     """
     bands = size_bands(percent)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first: dict[tuple[int, int, int], int] = {}
         for batch in batches:
-            ids, keys, links = [], [], []
+            ids, others, kinds, sketches, keys, owners, levels = [], [], [], [], [], [], []
+            by_band: dict[int, list[np.ndarray]] = {}
+            place: dict[int, list[int]] = {}
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
                 tokens = shingles(text, words)
-                if not len(tokens):
+                own = bisect_right(bands, len(tokens)) - 1
+                sketch = bit_sketch(tokens, sketch_words(own, bands)) if len(tokens) else None
+                ids.append(doc_id)
+                others.append(len(tokens))
+                kinds.append(DOCUMENT)
+                sketches.append(None if sketch is None else sketch.tobytes())
+                if sketch is None:
                     continue
                 same = first.setdefault(_signature(tokens), doc_id)
                 if same != doc_id:
-                    links.append((doc_id, same, True))
+                    ids.append(doc_id)
+                    others.append(same)
+                    kinds.append(EQUAL)
+                    sketches.append(None)
                     continue
-                own = sketch_keys(tokens, bands, percent)
-                ids.append(np.full(len(own) + 1, doc_id))
-                keys.append(np.append(own, _mix(np.array([_signature(tokens)[1]], np.uint64))))
-            if ids:
-                rows = pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "doc_id": np.concatenate(ids)})
-                lead = rows.groupby("key")["doc_id"].transform("first")
-                late = rows[lead != rows["doc_id"]].assign(b=lead).drop_duplicates(["doc_id", "b"])
-                links += [(a, b, False) for a, b in zip(late["doc_id"], late["b"], strict=True)]
-                yield rows[lead == rows["doc_id"]].assign(b=None, equal=False)
-            if links:
-                a, b, equal = zip(*links, strict=True)
-                spread = _mix(np.array(a, np.int64).view(np.uint64) + np.arange(len(a), dtype=np.uint64)).view(np.int64)
-                yield pd.DataFrame({"key": spread, "doc_id": a, "b": b, "equal": equal})
-
-    rows = texts.mapInPandas(find, "key long, doc_id long, b long, equal boolean")
-    lowest = "coalesce(b, min(doc_id) over (partition by key))"
-    return rows.selectExpr("doc_id as a", f"{lowest} as b", "equal").where("a <> b").distinct()
+                for band, part_keys in sketch_keys(tokens, bands, percent):
+                    keys.append(part_keys)
+                    levels.append(np.full(len(part_keys), band))
+                    owners.append(np.full(len(part_keys), len(by_band.setdefault(band, []))))
+                    by_band[band].append(folded(sketch, sketch_words(band, bands)))
+                    place.setdefault(band, []).append(doc_id)
+            if keys:
+                rows = pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "kind": np.concatenate(levels), "at": np.concatenate(owners)})
+                lead = rows.groupby("key")["at"].transform("first").to_numpy()
+                at, kind = rows["at"].to_numpy(), rows["kind"].to_numpy()
+                doc_ids, covered = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
+                for band, found in by_band.items():
+                    bits, names = np.stack(found), np.array(place[band])
+                    doc_ids[kind == band] = names[at[kind == band]]
+                    late = np.flatnonzero((kind == band) & (lead != at))
+                    for some in np.array_split(late, len(late) // 50_000 + 1):
+                        apart = np.bitwise_count(bits[at[some]] ^ bits[lead[some]]).sum(axis=1, dtype=np.int64)
+                        covered[some] = apart <= most_different(band, bands, percent) // 2
+                    late = late[covered[late]]
+                    pairs = np.unique(np.stack([names[at[late]], names[lead[late]]]), axis=1)
+                    ids += pairs[0].tolist()
+                    others += pairs[1].tolist()
+                    kinds += [CLOSE] * pairs.shape[1]
+                    sketches += [None] * pairs.shape[1]
+                yield rows[["key", "kind"]].assign(doc_id=doc_ids, other=None, sketch=None)[~covered]
+            spread = _mix(np.array(ids, np.int64).view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).view(np.int64)
+            yield pd.DataFrame({"key": spread, "kind": kinds, "doc_id": ids, "other": others, "sketch": sketches})
+
+    rows = texts.mapInPandas(find, "key long, kind int, doc_id long, other long, sketch binary")
+    same_part = "over (partition by key, kind)"
+    shared = rows.selectExpr(
+        "*", f"count(*) {same_part} AS members", f"min(doc_id) {same_part} AS low", f"bit_xor(xxhash64(doc_id)) {same_part} AS who"
+    )
+    return saved(shared.where("kind < 0 OR members > 1"), "sketches")
+
+
+def in_blocks(rows: DataFrame, compared: int) -> DataFrame:
+    """Deal groups of more than ``compared`` members into blocks, every two of which meet as (one, two)."""
+    blocks = F.ceil(F.col("members") / compared).cast("int")
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other")).drop("own", "other", "members")
+
+
+def close_links(rows: DataFrame, percent: int = PERCENT, compared: int = COMPARED_SKETCHES) -> DataFrame:
+    """Links (a, b) that connect all documents with a common part and close bit sketches.
+
+    Many parts are shared by the very same documents; one of them is enough.
+    """
+    bands = size_bands(percent)
+    parts = rows.where("kind >= 0").select("key", "kind", "doc_id", "members", "low", "who")
+    needed = parts.groupBy("kind", "members", "low", "who").agg(F.min("key").alias("key")).select("key", "kind")
+    sketches = rows.where(F.col("kind") == DOCUMENT).select("doc_id", "sketch")
+    groups = in_blocks(parts.join(needed, ["key", "kind"], "left_semi").drop("low", "who"), compared).join(sketches, "doc_id")
+    group = ["key", "kind", "one", "two"]
+
+    def compare(members: pd.DataFrame) -> list[tuple[int, int]]:
+        ids, band = members["doc_id"].to_numpy(), int(members["kind"].iat[0])
+        words, most = sketch_words(band, bands), 2 * most_different(band, bands, percent)
+        bits = np.stack([folded(np.frombuffer(s, np.uint64), words) for s in members["sketch"]])
+        root, links = np.arange(len(ids)), []
+        for i in range(len(ids) - 1):
+            later = i + 1 + np.flatnonzero(root[i + 1 :] != root[i])
+            close = later[np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64) <= most]
+            for r, j in zip(*np.unique(root[close], return_index=True), strict=True):
+                links.append((ids[i], ids[close[j]]))
+                root[root == r] = root[i]
+        return links
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            new = (batch[group] != batch[group].shift()).any(axis=1).to_numpy()
+            starts = np.flatnonzero(new)
+            rest = batch.iloc[starts[-1] :]
+            links = [link for a, b in zip(starts[:-1], starts[1:], strict=True) for link in compare(batch.iloc[a:b])]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        if rest is not None:
+            yield pd.DataFrame(compare(rest), columns=["a", "b"], dtype="int64")
+
+    close = groups.repartition(*group).sortWithinPartitions(*group).mapInPandas(find, "a long, b long")
+    return close.union(rows.where(F.col("kind") == CLOSE).select("doc_id", "other"))
 
 
 def _similar(sets: list[np.ndarray], ids: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -145,20 +256,18 @@ def _similar(sets: list[np.ndarray], ids: np.ndarray, percent: int) -> list[tupl
     return links
 
 
-def similar_links(texts: DataFrame, words: int = WORDS, percent: int = PERCENT, compared: int = COMPARED_SETS) -> DataFrame:
+def similar_links(
+    texts: DataFrame, rows: DataFrame, words: int = WORDS, percent: int = PERCENT, compared: int = COMPARED_SETS
+) -> DataFrame:
     """Links (a, b) that connect exactly the documents connected by similar pairs.
 
-    Documents that share sketch keys form clusters, which hold every similar
-    pair.  Whole shingle sets are compared inside a cluster, and only links
-    that join two groups are kept.  A cluster of more than ``compared`` sets is
-    dealt into blocks, and every two blocks meet in a task of their own.
+    ``rows`` are the sketches of the texts.  Documents with close sketches form
+    clusters, which hold every similar pair.  Whole shingle sets are compared
+    inside a cluster, and only links that join two groups are kept.
     """
-    candidates = saved(candidate_links(texts, words, percent), "candidates")
-    equal = candidates.where("equal").select("a", "b")
-    open_ = components(candidates.where("not equal").select("a", "b"))
-    blocks = F.ceil(F.col("members") / compared).cast("int")
-    sized = open_.join(open_.groupBy("component").agg(F.count("*").alias("members")), "component")
-    dealt = sized.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    equal = rows.where(F.col("kind") == EQUAL).selectExpr("doc_id AS a", "other AS b")
+    clusters = components(close_links(rows, percent)).withColumnRenamed("node", "doc_id")
+    sized = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("members")), "component")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,11 +282,9 @@ def similar_links(texts: DataFrame, words: int = WORDS, percent: int = PERCENT,
         links += _similar([np.frombuffer(t, np.uint64) for t in block["tokens"]], block["doc_id"].to_numpy(), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    clustered = texts.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "text", "component", "blocks", "own")
-    sets = clustered.mapInPandas(sets_of, "doc_id long, component long, blocks int, own int, tokens binary")
-    met = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
-    found = met.select("component", "one", "two", "doc_id", "tokens").groupBy("component", "one", "two").applyInPandas(compare, "a long, b long")
+    clustered = texts.join(sized, "doc_id").select("doc_id", "text", "component", "members")
+    sets = clustered.mapInPandas(sets_of, "doc_id long, component long, members long, tokens binary")
+    found = in_blocks(sets, compared).groupBy("component", "one", "two").applyInPandas(compare, "a long, b long")
     return equal.unionByName(found)
 
 
@@ -190,14 +297,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     shingles and no links.  Ids must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(shingles(t, words)) for t in batch["text"]]})
-
-    groups = components(similar_links(texts, words, percent)).withColumnRenamed("node", "doc_id")
+    rows = sketched(texts, words, percent)
+    groups = components(similar_links(texts, rows, words, percent)).withColumnRenamed("node", "doc_id")
     return (
-        texts.mapInPandas(count, "doc_id long, n_shingles long")
+        rows.where(F.col("kind") == DOCUMENT)
+        .select("doc_id", F.col("other").alias("n_shingles"))
         .join(groups, "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     )
@@ -206,7 +310,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document (the smallest id) of each group of near duplicates, columns unchanged."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    gone = components(similar_links(texts, words, percent)).where("node <> component").select(F.col("node").alias("_gone_id"))
+    links = similar_links(texts, sketched(texts, words, percent), words, percent)
+    gone = components(links).where("node <> component").select(F.col("node").alias("_gone_id"))
     return docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
 
 
