@@ -109,6 +109,33 @@ def test_near_duplicates(docs):
     assert by_id(jaccard_join.near_duplicates(docs)) == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize(("words", "percent", "compared"), [(5, 80, 10_000), (3, 90, 20)])
+def test_near_duplicates_around_the_threshold(spark, monkeypatch, words, percent, compared):
+    """Made-up families that share a passage and whose members differ by a few words each."""
+    monkeypatch.setattr(jaccard_join.close_links, "__defaults__", (percent, compared))
+    rng = random.Random(7)
+    passage = [f"p{i}" for i in range(80)]
+    texts = {}
+    for _ in range(40):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([3, 40, 120, 400]))] + passage
+        for _ in range(6):
+            text = text.copy()
+            for _ in range(rng.randint(0, 1 + len(text) // 50)):
+                text[rng.randrange(len(text))] = f"e{rng.randrange(10**6)}"
+            texts[len(texts)] = text
+    sets = {i: {tuple(t[k : k + words]) for k in range(len(t) - words + 1)} for i, t in texts.items()}
+    group = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").repartition(4)
+    found = by_id(jaccard_join.near_duplicates(docs, words, percent))
+    assert {i: g for i, (_, g) in found.items()} == group
+    assert 40 < len(set(group.values())) < len(group)
+
+
 def test_large_clusters_are_compared_in_blocks(docs):
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
     rows = jaccard_join.sketched(texts)

@@ -22,7 +22,9 @@ SPARE_PARTS = 4
 THIN = 3
 COMPARED_SETS = 2_000
 COMPARED_SKETCHES = 10_000
-SKETCH_WORDS = 64
+SKETCH_WORDS = 128
+# A document speaks for those within this part of the allowed difference.
+COVER = 8
 # Kinds of rows beside the parts of sketches, whose kind is a size band.
 DOCUMENT, EQUAL, CLOSE = -1, -2, -3
 
@@ -90,8 +92,8 @@ def most_different(band: int, bands: list[int], percent: int) -> int:
 
 
 def sketch_words(band: int, bands: list[int]) -> int:
-    """Length of the bit sketches of a band, in words of 64 bits: about a bit for each shingle."""
-    return min(SKETCH_WORDS, 1 << max(0, (bands[band + 1] - 1).bit_length() - 6))
+    """Length of the bit sketches of a band, in words of 64 bits: two to four bits for each shingle."""
+    return min(SKETCH_WORDS, 1 << max(0, (bands[band + 1] - 1).bit_length() - 5))
 
 
 def bit_sketch(tokens: np.ndarray, words: int) -> np.ndarray:
@@ -116,11 +118,11 @@ def sketched(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> Da
     ``other``; from 0 on it is the size band of a part that ``members``
     documents share, ``low`` and ``who`` telling which.
 
-    Within a batch, documents whose sketches are within half the allowed
-    difference of the first one with the same part are linked to it and
-    represented by it, so a family of copies sends few rows for each part.
-    Representatives of similar documents then differ by at most twice the
-    allowed difference, which is what ``close_links`` looks for.
+    Within a batch, documents whose sketches hardly differ (by 1 / COVER of
+    what is allowed) from the first one with the same part are linked to it
+    and represented by it, so a family of copies sends few rows for each part.
+    Representatives of similar documents then differ by at most twice that
+    more than is allowed, which is what ``close_links`` looks for.
     """
     bands = size_bands(percent)
 
@@ -164,7 +166,7 @@ def sketched(texts: DataFrame, words: int = WORDS, percent: int = PERCENT) -> Da
                     late = np.flatnonzero((kind == band) & (lead != at))
                     for some in np.array_split(late, len(late) // 50_000 + 1):
                         apart = np.bitwise_count(bits[at[some]] ^ bits[lead[some]]).sum(axis=1, dtype=np.int64)
-                        covered[some] = apart <= most_different(band, bands, percent) // 2
+                        covered[some] = apart <= most_different(band, bands, percent) // COVER
                     late = late[covered[late]]
                     pairs = np.unique(np.stack([names[at[late]], names[lead[late]]]), axis=1)
                     ids += pairs[0].tolist()
@@ -205,7 +207,8 @@ def close_links(rows: DataFrame, percent: int = PERCENT, compared: int = COMPARE
 
     def compare(members: pd.DataFrame) -> list[tuple[int, int]]:
         ids, band = members["doc_id"].to_numpy(), int(members["kind"].iat[0])
-        words, most = sketch_words(band, bands), 2 * most_different(band, bands, percent)
+        words, most = sketch_words(band, bands), most_different(band, bands, percent)
+        most += 2 * (most // COVER)
         bits = np.stack([folded(np.frombuffer(s, np.uint64), words) for s in members["sketch"]])
         root, links = np.arange(len(ids)), []
         for i in range(len(ids) - 1):
