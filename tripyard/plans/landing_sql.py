@@ -52,7 +52,7 @@ PARSE_CSV_CHUNKS_SQL = (
 _LANDED = DECODED + """, latest AS (
   SELECT upload_id, chunk_id, arg_max(dataset_name, ("partition", "offset")) AS dataset_name,
          arg_max(filename, ("partition", "offset")) AS filename
-  FROM valid WHERE filename IS NOT NULL GROUP BY 1, 2
+  FROM valid WHERE (upload_id, filename) IN (SELECT (upload_id, file_name) FROM chunk_files) GROUP BY 1, 2
 ), fetched AS (
   SELECT l.upload_id, l.chunk_id, l.dataset_name, f.content
   FROM latest l JOIN chunk_files f ON f.upload_id = l.upload_id AND f.file_name = l.filename
