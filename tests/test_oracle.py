@@ -28,6 +28,7 @@ CASES = {
     "late_pickups": (trips.late_pickups, trips_sql.LATE_PICKUPS_SQL),
     "conflicting_duplicates": (trips.conflicting_duplicates, trips_sql.CONFLICTING_DUPLICATES_SQL),
     "bronze_key_duplicates": (trips.bronze_key_duplicates, trips_sql.BRONZE_KEY_DUPLICATES_SQL),
+    "trip_corrections": (trips.trip_corrections, trips_sql.TRIP_CORRECTIONS_SQL),
     "validate_upload_requests": (uploads.validate_upload_requests, uploads_sql.VALIDATE_UPLOAD_REQUESTS_SQL),
     "extract_headers": (uploads.extract_headers, uploads_sql.EXTRACT_HEADERS_SQL),
     "scan_csv_lines": (uploads.scan_csv_lines, uploads_sql.SCAN_CSV_LINES_SQL),
@@ -97,3 +98,18 @@ def test_partition_stats_match_expected_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     merged = trips.merge_upsert(spark, tables).drop("change")
     assert_same(bronze.partition_stats(merged).drop("last_ingestion"), duck(tables), trips_sql.PARTITION_STATS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repaired_table_matches_expected_sql(spark, data_root, scratch, folder):
+    from tripyard.sinks import tables as T
+    from tripyard.sources.tables import read_table
+
+    tables = f"{data_root}/{folder}"
+    bronze = read_table(spark, tables, "bronze_trips")
+    table = T.PartitionedTable(path=f"{scratch}/bronze")
+    T.create_partitioned_table(spark, bronze, table)
+    removed = T.repair_duplicates(spark, table)
+    left = assert_same(table.read(spark).select(*bronze.columns), duck(tables), trips_sql.REPAIRED_TRIPS_SQL)
+    assert removed == bronze.count() - left
+    assert T.repair_duplicates(spark, table) == 0

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripyard.operators.upsert import merge_upsert
@@ -86,3 +88,30 @@ def test_upsert_finds_rows_whose_day_disagrees_with_their_key(spark, scratch):
     got = sorted((r["k"], r["v"]) for r in table.read(spark).collect())
     assert got == [(1, "new1"), (2, "new2"), (3, "x"), (9, "other")]
     assert (counts.updated, counts.inserted) == (2, 0)
+
+
+@pytest.mark.parametrize("lost", ["nothing", "a day"])
+def test_load_after_a_stopped_day_swap_loses_nothing(spark, scratch, monkeypatch, lost):
+    """The first load stops while it replaces days, before or after a day's old files are gone."""
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    T.create_partitioned_table(spark, _frame(spark, [(1, 1, "a", D1), (2, 2, "b", D1), (3, 3, "c", D2)]), table)
+
+    def stops(*args):
+        if lost == "a day":
+            shutil.rmtree(f"{scratch}/t/day=2024-01-01")
+        raise RuntimeError("stopped")
+
+    source = _frame(spark, [(2, 2, "b2", D1)])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(T, "overwrite_days", stops)
+        T.upsert_table(spark, source, table, keys=KEYS)
+    T.upsert_table(spark, source, table, keys=KEYS)
+    assert sorted((r["k1"], r["v"]) for r in table.read(spark).collect()) == [(1, "a"), (2, "b2"), (3, "c")]
+
+
+def test_day_whose_rows_all_move_is_emptied(spark, scratch):
+    schema = "t timestamp, k int, v string, day date"
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    T.create_partitioned_table(spark, spark.createDataFrame([(None, 1, "old", D2)], schema), table)
+    T.upsert_table(spark, spark.createDataFrame([(None, 1, "new", None)], schema), table, keys=["t", "k"], day_source="t")
+    assert [(r["k"], r["v"], r["day"]) for r in table.read(spark).collect()] == [(1, "new", None)]

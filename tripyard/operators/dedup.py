@@ -26,6 +26,16 @@ def dedup_latest(df: DataFrame, keys: list[str] = TRIP_KEY, order_by: list[Colum
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def best_versions(df: DataFrame, keys: list[str] = TRIP_KEY, newest: str = "ingestion_timestamp") -> DataFrame:
+    """One row per key of a loaded table: the one ingested last.
+
+    Of several, the greater value in the first column that differs decides, so
+    the choice does not depend on row order (NULL is lowest, NaN highest).
+    """
+    order = [newest] + [c for c in df.columns if c != newest and c not in keys]
+    return dedup_latest(df, keys, [F.col(c).desc_nulls_last() for c in order])
+
+
 def null_key_mask(keys: list[str] = TRIP_KEY) -> Column:
     """A bit mask of which key parts are NULL (bit i for ``keys[i]``)."""
     bits = [F.when(F.col(k).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, k in enumerate(keys)]

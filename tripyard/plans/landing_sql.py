@@ -1,23 +1,23 @@
 """Expected-result SQL (DuckDB) for the landing, streaming and chunk-writing jobs.
 
 The streaming jobs' final results do not depend on batching, so one query
-over the whole log states them.  CSV records are split with the same field
-pattern the Spark code uses (``operators.landing.CSV_FIELD``).
+over the whole log states them.
 """
 
 from __future__ import annotations
 
-from tripyard.operators.landing import CSV_FIELD
 from tripyard.plans.messages_sql import DECODED
 from tripyard.plans.trips_sql import TEXT_COLUMNS, TRIP_BASE
 from tripyard.plans.uploads_sql import _REASON
 
-_FIELD = CSV_FIELD.replace("'", "''")
+# The fields of a record with a comma before each: quoted, or without a comma.
+_RAW_FIELDS = """regexp_extract_all(',' || {x}, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1)"""
 
+# A record with text after a closing quote has no fields.
 _FIELDS = (
-    f"list_transform(regexp_extract_all(',' || {{x}}, '{_FIELD}', 1), lambda f: "
+    f"CASE WHEN array_to_string({_RAW_FIELDS}, ',') = {{x}} THEN list_transform({_RAW_FIELDS}, lambda f: "
     "CASE WHEN len(f) >= 2 AND starts_with(f, '\"') AND suffix(f, '\"') THEN replace(substr(f, 2, len(f) - 2), '\"\"', '\"') "
-    "WHEN f = '' THEN NULL ELSE f END)"
+    "WHEN f = '' THEN NULL ELSE f END) ELSE [] END"
 )
 
 

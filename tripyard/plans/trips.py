@@ -10,6 +10,7 @@ counts used for validation are collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -450,3 +451,27 @@ def touched_days(spark: SparkSession, tables_dir: str, at: dt.datetime | None =
     return out.join(after, out.pickup_day.eqNullSafe(after.pickup_day), "left").select(
         out.pickup_day, "source_rows", "rows_before", F.coalesce("rows_after", F.lit(0)).alias("rows_after")
     )
+
+
+def trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing trips whose values a load of the raw zone changes.
+
+    One row per such trip: the changed columns, its total before and after,
+    and when the existing row was loaded.
+    """
+    new = deduped(spark, tables_dir).select(*cleaning.BRONZE_COLUMNS).alias("new")
+    old = dedup.best_versions(read_table(spark, tables_dir, "bronze_trips")).alias("old")
+    same_key = reduce(lambda a, b: a & b, [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in TRIP_KEY])
+    values = [c for c in cleaning.BRONZE_COLUMNS if c not in (*TRIP_KEY, "ingestion_timestamp")]
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    return (
+        old.join(new, same_key)
+        .select(
+            *[F.col(f"new.{k}").alias(k) for k in TRIP_KEY],
+            changed.alias("changed"),
+            F.col("old.total_amount").alias("old_total"),
+            F.col("new.total_amount").alias("new_total"),
+            F.col("old.ingestion_timestamp").alias("loaded_before"),
+        )
+        .where(F.size("changed") > 0)
+    )

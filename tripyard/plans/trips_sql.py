@@ -279,3 +279,20 @@ MERGED_TRIPS_NULL_UNSAFE_SQL = _merged("b.{k} = d.{k}")
 PARTITION_STATS_SQL = f"""
 SELECT pickup_day, count(*) AS rows, count(DISTINCT ({KEY})) AS distinct_keys, {money_sum('total_amount')} AS revenue
 FROM ({MERGED_TRIPS_SQL}) GROUP BY 1"""
+
+_VERSION_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in f"ingestion_timestamp, {_VALUE_COLS}, pickup_day".split(", "))
+
+REPAIRED_TRIPS_SQL = f"""
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {_VERSION_ORDER}) AS place FROM bronze_trips)
+WHERE place = 1"""
+
+_CHANGED = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM d.{c} THEN '{c}' END" for c in _VALUE_COLS.split(", "))
+
+TRIP_CORRECTIONS_SQL = TRIP_BASE + f"""
+, pairs AS (
+  SELECT {", ".join("d." + k for k in KEY.split(", "))},
+         list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed,
+         b.total_amount AS old_total, d.total_amount AS new_total, b.ingestion_timestamp AS loaded_before
+  FROM deduped d JOIN ({REPAIRED_TRIPS_SQL}) b ON {_SAME_KEY})
+SELECT * FROM pairs WHERE len(changed) > 0"""

@@ -63,6 +63,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing its content."""
+    fs, p = _filesystem(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a file written by ``write_note`` (empty if it is missing)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it is missing)."""
     fs, p = _filesystem(spark, path)

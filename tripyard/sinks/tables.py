@@ -13,26 +13,30 @@ touches only the days its source touches:
 4. the staged days replace the table's days by dynamic partition overwrite,
    leaving every other day's files untouched.
 
-A load that stops between days can be rerun with the same run time: the
-merge is idempotent, so the rerun ends with the table one clean run gives.
-The overwrite is not atomic across days and needs a single writer per table.
+A note beside the table names the staged copy while days are being replaced.
+If a load stops there, a day may be missing from the table for the moment; the
+next load first replaces all noted days from the staged copy, so nothing is
+lost.  Readers can see some days replaced and others not yet, and a table
+needs a single writer.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import TRIP_KEY
+from tripyard.operators.dedup import best_versions
 from tripyard.operators.upsert import merge_upsert
-from tripyard.session import new_work_dir, path_exists
+from tripyard.session import new_work_dir, path_exists, read_note, shared_root, write_note
 
 PARTITION_COLUMN = "pickup_day"
 
 
-
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
     """Where a day-partitioned table lives: a folder or a catalogue name."""
@@ -132,6 +136,56 @@ def day_filter(days: list, partition_col: str = PARTITION_COLUMN):
     return cond
 
 
+def swap_note(spark: SparkSession, table: PartitionedTable) -> str:
+    """Where the note about days being replaced is kept."""
+    return f"{table.path}/_swap.json" if table.path else f"{shared_root(spark)}/tripyard/swap-{table.name}.json"
+
+
+def swap_days(spark: SparkSession, stage_dir: str, days: list, table: PartitionedTable) -> None:
+    """Replace ``days`` of the table by the rows in ``stage_dir``; a day without rows there is emptied."""
+    note = swap_note(spark, table)
+    write_note(spark, note, json.dumps({"stage_dir": stage_dir, "days": [d and d.isoformat() for d in days]}))
+    staged = spark.read.parquet(stage_dir)
+    empty = set(days) - {r[0] for r in staged.select(table.partition_col).distinct().collect()}
+    overwrite_days(spark, staged, table)
+    for day in empty:
+        clear_day(spark, staged, table, day)
+    write_note(spark, note, "")
+
+
+def finish_swap(spark: SparkSession, table: PartitionedTable) -> None:
+    """Replace the days that a stopped load was replacing, if there are any.
+
+    A note cut short was written before the first or after the last day.
+    """
+    try:
+        noted = json.loads(read_note(spark, swap_note(spark, table)))
+    except ValueError:
+        return
+    swap_days(spark, noted["stage_dir"], [d and dt.date.fromisoformat(d) for d in noted["days"]], table)
+
+
+def repair_duplicates(spark: SparkSession, table: PartitionedTable, keys: list[str] = TRIP_KEY) -> int:
+    """Leave one row per key in the table (see ``best_versions``); returns the number of rows removed.
+
+    Only days that lose a row are rewritten.
+    """
+    finish_swap(spark, table)
+    pc = table.partition_col
+    rows = table.read(spark)
+    kept = best_versions(rows, keys)
+    before = rows.groupBy(pc).agg(F.count(F.lit(1)).alias("n"))
+    after = kept.groupBy(F.col(pc).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    lost = before.join(after, before[pc].eqNullSafe(after["_day"]), "left").select(pc, (F.col("n") - F.coalesce("_n", F.lit(0))).alias("lost"))
+    changed = lost.where("lost > 0").collect()
+    if changed:
+        days = [r[0] for r in changed]
+        stage = new_work_dir(spark, "repair")
+        kept.where(day_filter(days, pc)).write.parquet(stage)
+        swap_days(spark, stage, days, table)
+    return sum(r["lost"] for r in changed)
+
+
 @dataclasses.dataclass
 class UpsertCounts:
     rows_before: int
@@ -224,13 +278,11 @@ def upsert_table(
     ``source`` should be materialised (read from files), as it is scanned for
     its days and again by the merge.
     """
+    finish_swap(spark, table)
     rows_before = table.read(spark).count()
     stage = stage_dir or new_work_dir(spark, "stage")
-    staged, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days, day_source)
-    empty = set(days) - {r[0] for r in staged.select(table.partition_col).distinct().collect()}
-    overwrite_days(spark, staged, table)
-    for day in empty:
-        clear_day(spark, staged, table, day)
+    _, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days, day_source)
+    swap_days(spark, stage, days, table)
     return UpsertCounts(
         rows_before=rows_before,
         rows_after=table.read(spark).count(),
