@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripyard.operators.upsert import merge_upsert
+from tripyard.sinks import snapshots
 from tripyard.sinks import tables as T
 
 SCHEMA = "k1 int, k2 int, v string, day date"
@@ -90,23 +90,44 @@ def test_upsert_finds_rows_whose_day_disagrees_with_their_key(spark, scratch):
     assert (counts.updated, counts.inserted) == (2, 0)
 
 
-@pytest.mark.parametrize("lost", ["nothing", "a day"])
-def test_load_after_a_stopped_day_swap_loses_nothing(spark, scratch, monkeypatch, lost):
-    """The first load stops while it replaces days, before or after a day's old files are gone."""
+@pytest.mark.parametrize("step", ["write_load", "publish"])
+@pytest.mark.parametrize("first", [True, False])
+def test_load_that_dies_changes_nothing_and_the_next_one_works(spark, scratch, monkeypatch, step, first):
+    """A load, the table's first one or a later one, stops with half-written files or before it publishes them."""
     table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
-    T.create_partitioned_table(spark, _frame(spark, [(1, 1, "a", D1), (2, 2, "b", D1), (3, 3, "c", D2)]), table)
+    if not first:
+        T.create_partitioned_table(spark, _frame(spark, [(1, 1, "a", D1), (2, 2, "b", D1), (3, 3, "c", D2)]), table)
+    source = _frame(spark, [(2, 2, "b2", D1)])
+    write = snapshots.write_load
+
+    def load():
+        T.create_partitioned_table(spark, source, table) if first else T.upsert_table(spark, source, table, keys=KEYS)
 
     def stops(*args):
-        if lost == "a day":
-            shutil.rmtree(f"{scratch}/t/day=2024-01-01")
+        if step == "write_load":
+            write(*args)
         raise RuntimeError("stopped")
 
-    source = _frame(spark, [(2, 2, "b2", D1)])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(T, "overwrite_days", stops)
-        T.upsert_table(spark, source, table, keys=KEYS)
-    T.upsert_table(spark, source, table, keys=KEYS)
-    assert sorted((r["k1"], r["v"]) for r in table.read(spark).collect()) == [(1, "a"), (2, "b2"), (3, "c")]
+        patched.setattr(snapshots, step, stops)
+        load()
+    assert table.exists(spark) != first
+    if not first:
+        assert sorted((r["k1"], r["v"]) for r in table.read(spark).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert len(snapshots.unpublished_loads(spark, table.path)) == 1
+    load()
+    assert sorted((r["k1"], r["v"]) for r in table.read(spark).collect()) == ([(2, "b2")] if first else [(1, "a"), (2, "b2"), (3, "c")])
+    assert snapshots.unpublished_loads(spark, table.path) == []
+
+
+def test_earlier_versions_stay_readable(spark, scratch):
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    T.create_partitioned_table(spark, _frame(spark, [(1, 1, "a", D1)]), table)
+    rows = table.read(spark)
+    T.upsert_table(spark, _frame(spark, [(1, 1, "b", D1)]), table, keys=KEYS)
+    assert [[r["v"] for r in df.collect()] for df in (rows, table.read(spark, 1), table.read(spark))] == [["a"], ["a"], ["b"]]
+    with pytest.raises(ValueError, match="already holds"):
+        T.create_partitioned_table(spark, rows, table)
 
 
 def test_day_whose_rows_all_move_is_emptied(spark, scratch):

@@ -17,6 +17,12 @@ def _key_condition(left: DataFrame, right: DataFrame, keys: list[str], prefix: s
     return reduce(lambda a, b: a & b, parts)
 
 
+def with_keys_in(df: DataFrame, other: DataFrame, keys: list[str] = TRIP_KEY, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key, NULLs equal, is in ``other`` (``left_semi``) or is not (``left_anti``)."""
+    found = other.select(*[F.col(k).alias("_k_" + k) for k in keys])
+    return df.join(found, _key_condition(df, found, keys, "_k_", True), how)
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,

@@ -90,7 +90,9 @@ def load_rows(
     source_rows, cleaned_rows, loaded_rows = (int(o.get["n"]) for o in (seen, kept, unique))
 
     if table.exists(spark):
-        counts = upsert_table(spark, staged, table, null_safe=null_safe, stage_dir=f"{work}/merged")
+        before = table.notes(spark)
+        notes = {} if "base" in before or not before else {"base": before["version"]}  # the last version without raw files
+        counts = upsert_table(spark, staged, table, null_safe=null_safe, stage_dir=f"{work}/merged", notes=notes)
         rows_before, rows_after = counts.rows_before, counts.rows_after
         inserted, updated, days = counts.inserted, counts.updated, counts.days
     else:
@@ -117,6 +119,18 @@ def load_rows(
     return LoadResult(audit=audit, skipped=skipped, work_dir=work, days=days, at=at)
 
 
+def of_upload(upload_id: str) -> Column:
+    """Whether a raw file's path holds the folder of an upload."""
+    return F.col("path").contains(f"/upload_id={upload_id}/")
+
+
+def without_uploads(probed: DataFrame, withdrawn: list[str]) -> DataFrame:
+    """Files of all but the given uploads."""
+    for upload_id in withdrawn:
+        probed = probed.where(~of_upload(upload_id))
+    return probed
+
+
 def raw_to_bronze(
     spark: SparkSession,
     listing: DataFrame,
@@ -139,6 +153,7 @@ def raw_to_bronze(
     work = work_dir or new_work_dir(spark, "bronze-load")
     if probed is None:
         probed = raw_zone.probe_files(raw_zone.discover_files(listing, glob))
+    probed = without_uploads(probed, table.notes(spark).get("withdrawn", []))
     skipped = [(r["path"], r["error"]) for r in probed.where(~F.col("readable")).select("path", "error").collect()]
     for path, error in skipped:
         log.warning("skipping %s: %s", path, error)

@@ -83,6 +83,29 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def delete_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this session made."""
+    fs, p = _filesystem(spark, path)
+    fs.delete(p, True)
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file in one step; fails if the target exists."""
+    fs, p = _filesystem(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"{target} was written by someone else")
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files in ``path`` (none if it is missing)."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it is missing)."""
     fs, p = _filesystem(spark, path)

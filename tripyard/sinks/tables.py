@@ -1,23 +1,16 @@
 """Day-partitioned tables: create on the first load, upsert on later loads.
 
-A table is either a folder of Parquet files partitioned by a day column
-(``path``) or a catalogue table (``name``, ``namespace.table``).  An upsert
-touches only the days its source touches:
+A table is either a folder of Parquet files (``path``, see ``snapshots``) or a
+catalogue table (``name``, ``namespace.table``), partitioned by a day column.
+An upsert touches only the days its source touches:
 
 1. the source's distinct days are collected (at most one value per day);
 2. the target is read with a filter on those days, so partition pruning
    skips every other day;
-3. the merged rows of those days are written to a staging folder below the
-   shared work root, which also cuts the lineage between reading and
-   overwriting the same files;
-4. the staged days replace the table's days by dynamic partition overwrite,
-   leaving every other day's files untouched.
-
-A note beside the table names the staged copy while days are being replaced.
-If a load stops there, a day may be missing from the table for the moment; the
-next load first replaces all noted days from the staged copy, so nothing is
-lost.  Readers can see some days replaced and others not yet, and a table
-needs a single writer.
+3. the merged rows of those days are written beside the table's files;
+4. a folder table then publishes all of them in one step.  A catalogue table
+   has its days replaced by dynamic partition overwrite; a note says which
+   days, and a load that finds one left by a stopped load finishes it first.
 """
 
 from __future__ import annotations
@@ -32,7 +25,8 @@ from pyspark.sql import functions as F
 from tripyard import TRIP_KEY
 from tripyard.operators.dedup import best_versions
 from tripyard.operators.upsert import merge_upsert
-from tripyard.session import new_work_dir, path_exists, read_note, shared_root, write_note
+from tripyard.session import new_work_dir, read_note, shared_root, write_note
+from tripyard.sinks import snapshots
 
 PARTITION_COLUMN = "pickup_day"
 
@@ -53,13 +47,21 @@ class PartitionedTable:
     def exists(self, spark: SparkSession) -> bool:
         if self.name is not None:
             return spark.catalog.tableExists(self.name)
-        return path_exists(spark, self.path + "/_SUCCESS")
+        return snapshots.read_version(spark, self.path) is not None
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        """The table's rows; of a folder table also those of an earlier ``version``."""
         if self.name is not None:
             return spark.table(self.name)
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self.path)
+        found = snapshots.read_version(spark, self.path, version)
+        if found is None:
+            raise FileNotFoundError(f"{self.path} holds no table" + (f" version {version}" if version else ""))
+        return snapshots.read_rows(spark, self.path, found)
+
+    def notes(self, spark: SparkSession) -> dict:
+        """What loads noted about a folder table (nothing for other tables)."""
+        found = snapshots.read_version(spark, self.path) if self.path is not None else None
+        return {"version": found.number, **found.notes} if found else {}
 
 
 def create_partitioned_table(spark: SparkSession, df: DataFrame, table: PartitionedTable) -> None:
@@ -68,8 +70,8 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: Partitio
     For a catalogue table the namespace is created first if missing.  Rows
     with a NULL day land in the default (NULL) partition.
     """
-    rows = df.hint("rebalance", F.col(table.partition_col))
     if table.name is not None:
+        rows = df.hint("rebalance", F.col(table.partition_col))
         if "." in table.name:
             ns = table.name.rsplit(".", 1)[0]
             loc = f" LOCATION '{table.location}'" if table.location else ""
@@ -82,45 +84,33 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: Partitio
             .create()
         )
     else:
-        rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(table.partition_col).parquet(
-            table.path
-        )
+        snapshots.require_free(spark, table.path)
+        snapshots.discard_unpublished(spark, table.path)
+        load = snapshots.write_load(df, table.path, table.partition_col)
+        snapshots.publish(spark, table.path, load, df.schema, set())
 
 
 def overwrite_days(spark: SparkSession, staged: DataFrame, table: PartitionedTable) -> None:
-    """Replace exactly the days present in ``staged``; other days stay."""
+    """Replace exactly the days of a catalogue table that are present in ``staged``; other days stay."""
     rows = staged.hint("rebalance", F.col(table.partition_col))
-    if table.name is not None:
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = spark.conf.get(key, None)
-        spark.conf.set(key, "dynamic")
-        try:
-            rows.select(*spark.table(table.name).columns).write.insertInto(table.name, overwrite=True)
-        finally:
-            if old is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, old)
-    else:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy(table.partition_col)
-            .parquet(table.path)
-        )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.select(*spark.table(table.name).columns).write.insertInto(table.name, overwrite=True)
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
 
 
-def clear_day(spark: SparkSession, like: DataFrame, table: PartitionedTable, day) -> None:
-    """Overwrite one day with no rows: every row there moved to another day."""
+def clear_day(spark: SparkSession, table: PartitionedTable, day) -> None:
+    """Overwrite one day of a catalogue table with no rows: every row there moved to another day."""
     pc = table.partition_col
-    if table.name is not None:
-        columns = ", ".join(f"`{c}`" for c in spark.table(table.name).columns if c != pc)
-        value = "NULL" if day is None else f"DATE'{day}'"
-        spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({pc} = {value}) SELECT {columns} FROM {table.name} WHERE false")
-    else:
-        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        like.drop(pc).where(F.lit(False)).write.mode("overwrite").parquet(f"{table.path}/{pc}={folder}")
+    columns = ", ".join(f"`{c}`" for c in spark.table(table.name).columns if c != pc)
+    value = "NULL" if day is None else f"DATE'{day}'"
+    spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION ({pc} = {value}) SELECT {columns} FROM {table.name} WHERE false")
 
 
 def touched_days(source: DataFrame, partition_col: str = PARTITION_COLUMN) -> list:
@@ -137,27 +127,30 @@ def day_filter(days: list, partition_col: str = PARTITION_COLUMN):
 
 
 def swap_note(spark: SparkSession, table: PartitionedTable) -> str:
-    """Where the note about days being replaced is kept."""
-    return f"{table.path}/_swap.json" if table.path else f"{shared_root(spark)}/tripyard/swap-{table.name}.json"
+    """Where the note about days of a catalogue table being replaced is kept."""
+    return f"{shared_root(spark)}/tripyard/swap-{table.name}.json"
 
 
 def swap_days(spark: SparkSession, stage_dir: str, days: list, table: PartitionedTable) -> None:
-    """Replace ``days`` of the table by the rows in ``stage_dir``; a day without rows there is emptied."""
+    """Replace ``days`` of a catalogue table by the rows in ``stage_dir``; a day without rows there is emptied."""
     note = swap_note(spark, table)
     write_note(spark, note, json.dumps({"stage_dir": stage_dir, "days": [d and d.isoformat() for d in days]}))
     staged = spark.read.parquet(stage_dir)
     empty = set(days) - {r[0] for r in staged.select(table.partition_col).distinct().collect()}
     overwrite_days(spark, staged, table)
     for day in empty:
-        clear_day(spark, staged, table, day)
+        clear_day(spark, table, day)
     write_note(spark, note, "")
 
 
-def finish_swap(spark: SparkSession, table: PartitionedTable) -> None:
-    """Replace the days that a stopped load was replacing, if there are any.
+def clean_up(spark: SparkSession, table: PartitionedTable) -> None:
+    """Deal with what a stopped load left: finish a catalogue table's days, remove a folder table's unpublished files.
 
     A note cut short was written before the first or after the last day.
     """
+    if table.path is not None:
+        snapshots.discard_unpublished(spark, table.path)
+        return
     try:
         noted = json.loads(read_note(spark, swap_note(spark, table)))
     except ValueError:
@@ -165,12 +158,28 @@ def finish_swap(spark: SparkSession, table: PartitionedTable) -> None:
     swap_days(spark, noted["stage_dir"], [d and dt.date.fromisoformat(d) for d in noted["days"]], table)
 
 
+def replace_days(
+    spark: SparkSession, rows: DataFrame, days: list, table: PartitionedTable, stage_dir: str | None = None, notes: dict | None = None
+) -> None:
+    """Write ``rows`` as the new content of ``days``, then show them to readers.
+
+    ``notes`` are kept with a folder table (see ``snapshots.Version``).
+    """
+    if table.path is not None:
+        load = snapshots.write_load(rows, table.path, table.partition_col)
+        snapshots.publish(spark, table.path, load, rows.schema, {snapshots.partition_name(table.partition_col, d) for d in days}, notes)
+        return
+    stage = stage_dir or new_work_dir(spark, "stage")
+    rows.write.mode("errorifexists").option("compression", "snappy").parquet(stage)
+    swap_days(spark, stage, days, table)
+
+
 def repair_duplicates(spark: SparkSession, table: PartitionedTable, keys: list[str] = TRIP_KEY) -> int:
     """Leave one row per key in the table (see ``best_versions``); returns the number of rows removed.
 
     Only days that lose a row are rewritten.
     """
-    finish_swap(spark, table)
+    clean_up(spark, table)
     pc = table.partition_col
     rows = table.read(spark)
     kept = best_versions(rows, keys)
@@ -180,9 +189,7 @@ def repair_duplicates(spark: SparkSession, table: PartitionedTable, keys: list[s
     changed = lost.where("lost > 0").collect()
     if changed:
         days = [r[0] for r in changed]
-        stage = new_work_dir(spark, "repair")
-        kept.where(day_filter(days, pc)).write.parquet(stage)
-        swap_days(spark, stage, days, table)
+        replace_days(spark, kept.where(day_filter(days, pc)), days, table)
     return sum(r["lost"] for r in changed)
 
 
@@ -204,6 +211,7 @@ def extra_matched_days(
     keys: list[str],
     day_source: str,
     null_safe: bool,
+    version: int | None = None,
 ) -> list:
     """Days outside ``days`` that hold a table row matching a source key.
 
@@ -211,7 +219,7 @@ def extra_matched_days(
     partition, and rows with a NULL ``day_source``.  Returns a short list of
     days (collected), usually empty.
     """
-    target = table.read(spark)
+    target = table.read(spark, version)
     if day_source not in target.columns or day_source not in keys:
         return []
     pc = table.partition_col
@@ -225,20 +233,18 @@ def extra_matched_days(
     return [r[0] for r in matched if r[0] not in days]
 
 
-def stage_upsert(
+def merged_days(
     spark: SparkSession,
     source: DataFrame,
     table: PartitionedTable,
-    stage_dir: str,
     keys: list[str] = TRIP_KEY,
     null_safe: bool = True,
     days: list | None = None,
     day_source: str = "pickup_datetime",
-) -> tuple[DataFrame, dict, list]:
-    """Write the merged rows of the touched days to ``stage_dir``.
+) -> tuple[DataFrame, list]:
+    """The touched days' rows after an upsert, labelled in ``change``, and those days.
 
-    Returns the staged rows (read back), the change counts and the days
-    rewritten.  The key holds the day's source column (``day_source``), so a
+    The key holds the day's source column (``day_source``), so a
     table row whose day agrees with it can only match a source row of the
     same day.  Rows that break that agreement can only sit in the NULL-day
     partition (a time without its day) or have a NULL time (a day without
@@ -250,17 +256,7 @@ def stage_upsert(
         days = touched_days(source, table.partition_col)
     days = list(days) + extra_matched_days(spark, source, table, days, keys, day_source, null_safe)
     target = table.read(spark).where(day_filter(days, table.partition_col))
-    merged = merge_upsert(target.select(*source.columns), source, keys, null_safe=null_safe)
-    labels = Observation("upsert_labels")
-    observed = merged.observe(
-        labels,
-        F.count_if(F.col("change") == "inserted").alias("inserted"),
-        F.count_if(F.col("change") == "updated").alias("updated"),
-        F.count_if(F.col("change") == "kept").alias("kept"),
-    )
-    observed.drop("change").write.mode("errorifexists").option("compression", "snappy").parquet(stage_dir)
-    counts = {k: int(v) for k, v in labels.get.items()}
-    return spark.read.schema(source.schema).parquet(stage_dir), counts, days
+    return merge_upsert(target.select(*source.columns), source, keys, null_safe=null_safe), days
 
 
 def upsert_table(
@@ -272,17 +268,21 @@ def upsert_table(
     stage_dir: str | None = None,
     days: list | None = None,
     day_source: str = "pickup_datetime",
+    notes: dict | None = None,
 ) -> UpsertCounts:
     """Upsert a key-unique ``source`` into ``table``, rewriting only touched days.
 
     ``source`` should be materialised (read from files), as it is scanned for
-    its days and again by the merge.
+    its days and again by the merge.  ``stage_dir`` is where a catalogue
+    table's new days are kept until they are in place.
     """
-    finish_swap(spark, table)
+    clean_up(spark, table)
     rows_before = table.read(spark).count()
-    stage = stage_dir or new_work_dir(spark, "stage")
-    _, counts, days = stage_upsert(spark, source, table, stage, keys, null_safe, days, day_source)
-    swap_days(spark, stage, days, table)
+    merged, days = merged_days(spark, source, table, keys, null_safe, days, day_source)
+    labels = Observation("upsert_labels")
+    changes = [F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "updated", "kept")]
+    replace_days(spark, merged.observe(labels, *changes).drop("change"), days, table, stage_dir, notes)
+    counts = {k: int(v) for k, v in labels.get.items()}
     return UpsertCounts(
         rows_before=rows_before,
         rows_after=table.read(spark).count(),
