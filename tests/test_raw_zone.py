@@ -97,6 +97,45 @@ def test_real_files_with_drifting_types(spark, scratch):
     assert sorted(r["row_index"] for r in rows.collect()) == [0, 0, 0, 1]
 
 
+def test_odd_names_and_broken_files_do_not_stop_a_load(spark, scratch):
+    """Files are made up for the test: names with pattern characters, and every way of not being Parquet."""
+    root = os.path.join(scratch, "raw", "taxi", "upload_id=[1]")
+    os.makedirs(root)
+    names = ["chunk_[1].parquet", "chunk 2%20.parquet", "año{3,4}.parquet", "a*?.parquet", "back\\slash.parquet"]
+    moment = dt.datetime(2024, 10, 27, 0, 30, tzinfo=dt.timezone.utc)  # an hour that some zones have twice
+    for i, name in enumerate(names):
+        pq.write_table(pa.table({"VendorID": [i], "at": pa.array([moment], pa.timestamp("us", "UTC"))}), os.path.join(root, name))
+    with open(os.path.join(root, names[0]), "rb") as file:
+        good = file.read()
+    broken = {
+        "empty": b"",
+        "not_parquet": b"<html>an error page</html>",
+        "truncated": good[:-20],
+        "bad_footer": good[:-60] + bytes(range(52)) + good[-8:],
+    }
+    for reason, content in {**broken, "short": b"PAR1PAR1", "huge": good[:-8] + b"\xff\xff\xff\x7fPAR1"}.items():
+        with open(os.path.join(root, f"{reason}.parquet"), "wb") as file:
+            file.write(content)
+    found = raw_zone.list_raw_zone(spark, os.path.join(scratch, "raw"))
+    report = {os.path.basename(r["path"]): r for r in found.collect()}
+    assert {n: (r["rows"], r["reason"]) for n, r in report.items()} == {
+        **dict.fromkeys(names, (1, None)),
+        **{f"{reason}.parquet": (None, reason) for reason in broken},
+        "short.parquet": (None, "not_parquet"),
+        "huge.parquet": (None, "bad_footer"),
+    }
+    assert all((r["error"] is None) == (r["reason"] is None) for r in report.values())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        rows = raw_zone.read_drifted_parquet(spark, raw_zone.probe_files(found)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {(os.path.basename(r["file_path"]), r["VendorID"], r["at"]) for r in rows} == {
+        (name, str(i), "2024-10-27 00:30:00") for i, name in enumerate(names)
+    }
+
+
 def test_chunk_store_folder_reads_one_row_per_file(spark, scratch):
     from tripyard.streaming.landing import read_chunk_store
 

@@ -127,6 +127,13 @@ def utc_hour(ts: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))).cast("string")
+
+
 def ntz_as_utc(c: Column | str) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as a UTC instant (TIMESTAMP)."""
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(c)).cast("timestamp")

@@ -35,6 +35,8 @@ TRIP_RULES: list[tuple[str, str, str]] = [
     ("congestion_surcharge", "congestion_surcharge", "zero_fill"),
 ]
 
+RAW_COLUMNS = [raw for raw, _, _ in TRIP_RULES]
+
 # Raw columns that must be present (non-NULL text) for a row to be kept.
 REQUIRED_RAW = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
 

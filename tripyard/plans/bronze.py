@@ -162,6 +162,22 @@ def raw_to_bronze(
     return load_rows(spark, text, table, at, work, files_read, skipped, null_safe)
 
 
+def parquet_to_bronze(spark: SparkSession, discovered: DataFrame, table: PartitionedTable, at: dt.datetime, work: str) -> LoadResult:
+    """Load real Parquet files into ``table``; files that do not open are skipped and reported with their error.
+
+    ``discovered`` holds the wanted files of a ``raw_zone.list_raw_zone``
+    listing.  It is stored first, so that each footer is opened once.
+    """
+    discovered.write.parquet(f"{work}/files")
+    probed = raw_zone.probe_files(spark.read.parquet(f"{work}/files"))
+    probed = without_uploads(probed, table.notes(spark).get("withdrawn", []))
+    skipped = [(r["path"], r["error"]) for r in probed.where(~F.col("readable")).select("path", "error").collect()]
+    for path, error in skipped:
+        log.warning("skipping %s: %s", path, error)
+    rows = raw_zone.read_drifted_parquet(spark, probed, cleaning.RAW_COLUMNS)
+    return load_rows(spark, rows, table, at, work, probed.where("readable").count(), skipped)
+
+
 def landing_hour() -> Column:
     """The start of the hour of ``modified_at``, whatever the session time zone."""
     return F.concat(F.substring(F.col("modified_at").cast("timestamp_ntz").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

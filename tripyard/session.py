@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -63,6 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def modified_time(spark: SparkSession, path: str) -> dt.datetime:
+    """When a file was last changed, in UTC without a zone."""
+    fs, p = _filesystem(spark, path)
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=fs.getFileStatus(p).getModificationTime())
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, replacing its content."""
     fs, p = _filesystem(spark, path)

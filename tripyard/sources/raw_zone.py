@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from urllib.parse import unquote
+from string import punctuation
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.session import bounded_broadcast
+from tripyard.functions import parsing as P
+from tripyard.session import bounded_broadcast, modified_time
 
 DEFAULT_RAW_GLOB = "s3a://raw/taxi/*/*.parquet"
 NOT_PARQUET = "not a parquet file"
@@ -96,18 +98,22 @@ def discover_files(listing: DataFrame, glob: str = DEFAULT_RAW_GLOB, suffix: str
 def probe_files(discovered: DataFrame, require_readable: bool = True) -> DataFrame:
     """Mark each discovered file readable or not from its magic and footer.
 
-    Adds ``readable`` and ``error``; unreadable files keep no schema.  Raises
+    Adds ``readable`` and ``error`` (the real one, if the listing has it);
+    unreadable files keep no schema.  Raises
     when no file is readable and ``require_readable`` is set.
     """
     readable = (F.col("magic") == F.lit("PAR1")) & F.col("column_names").isNotNull()
+    found = [F.col("error")] if "error" in discovered.columns else []
+    extra = [c for c in ("uri", "rows", "reason") if c in discovered.columns]
     probed = discovered.select(
         "path",
         "byte_length",
         "modified_at",
         F.coalesce(readable, F.lit(False)).alias("readable"),
-        F.when(readable, F.lit(None).cast("string")).otherwise(F.lit(NOT_PARQUET)).alias("error"),
+        F.when(~F.coalesce(readable, F.lit(False)), F.coalesce(*found, F.lit(NOT_PARQUET))).alias("error"),
         F.when(readable, F.col("column_names")).alias("column_names"),
         F.when(readable, F.col("column_types")).alias("column_types"),
+        *extra,
     )
     if require_readable and probed.where("readable").isEmpty():
         raise ValueError("no readable Parquet file among the discovered files")
@@ -343,43 +349,68 @@ def _spark_type_name(t) -> str:
     return str(t)
 
 
-def _probe_footers(batches):
-    """Read the magic bytes and footer schema of each listed file (on executors)."""
+FILE_SCHEMA = T.StructType(
+    [
+        *LISTING_SCHEMA.fields,
+        T.StructField("uri", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def open_footer(head: bytes, tail: bytes, size: int) -> dict:
+    """What a Parquet file says of itself, from its first 4 bytes and its footer with the 8 bytes after it.
+
+    Gives ``rows``, ``column_names`` and ``column_types``, or a ``reason``
+    (``empty``, ``not_parquet``, ``truncated`` or ``bad_footer``) and the ``error``.
+    """
     import pyarrow as pa
     import pyarrow.parquet as pq
+
+    if size == 0:
+        return {"reason": "empty", "error": "the file has no bytes"}
+    if size < 12 or head != b"PAR1":
+        return {"reason": "not_parquet", "error": f"{NOT_PARQUET}: {size} bytes that start with {head!r}"}
+    if tail[-4:] != b"PAR1":
+        return {"reason": "truncated", "error": f"the file is cut off: it ends with {tail[-4:]!r}"}
+    try:
+        metadata = pq.read_metadata(pa.BufferReader(head + tail))
+        schema = metadata.schema.to_arrow_schema()
+    except (pa.ArrowException, OSError) as error:  # the bytes are in memory, so this is no storage error
+        return {"reason": "bad_footer", "error": str(error) or type(error).__name__}
+    return {
+        "rows": metadata.num_rows,
+        "column_names": [field.name for field in schema],
+        "column_types": [_spark_type_name(field.type) for field in schema],
+    }
+
+
+def _probe_footers(batches):
+    """Open each listed file's footer (on executors); storage and permission errors stop the job."""
+    import pyarrow as pa
     from pyarrow import fs
 
+    names = ["magic", "column_names", "column_types", "uri", "rows", "reason", "error"]
+    types = [pa.string(), *[pa.list_(pa.string())] * 2, pa.string(), pa.int64(), pa.string(), pa.string()]
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        magic, names, types = [], [], []
-        for p in paths:
-            m, n, t = None, None, None
-            try:
-                uri = "s3://" + p[len("s3a://") :] if p.startswith("s3a://") else p
-                filesystem, inner = fs.FileSystem.from_uri(uri)
-                with filesystem.open_input_file(inner) as f:
-                    m = f.read(4).decode("latin-1")
-                    f.seek(0)
-                    schema = pq.ParquetFile(f).schema_arrow
-                n = [fld.name for fld in schema]
-                t = [_spark_type_name(fld.type) for fld in schema]
-            except pa.ArrowInvalid:
-                # Not Parquet, or a broken footer; storage and permission errors stop the job.
-                n, t = None, None
-            magic.append(m or "")
-            names.append(n)
-            types.append(t)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("path"),
-                batch.column("byte_length"),
-                batch.column("modified_at"),
-                pa.array(magic, pa.string()),
-                pa.array(names, pa.list_(pa.string())),
-                pa.array(types, pa.list_(pa.string())),
-            ],
-            names=[f.name for f in LISTING_SCHEMA],
-        )
+        found = []
+        for uri, size in zip(batch.column("uri").to_pylist(), batch.column("byte_length").to_pylist()):
+            # Spark leaves letters beyond ASCII as they are.
+            filesystem, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=punctuation)))
+            with filesystem.open_input_file(path) as file:
+                head = file.read(4)
+                file.seek(max(0, size - 8))
+                tail = file.read(8)
+                footer = int.from_bytes(tail[:4], "little") + 8
+                if tail[4:] == b"PAR1" and 8 < footer <= size:
+                    file.seek(size - footer)
+                    tail = file.read(footer)
+            found.append({"magic": head.decode("latin-1"), "uri": uri, **open_footer(head, tail, size)})
+        paths = pa.array([unquote(f["uri"]) for f in found], pa.string())
+        columns = [pa.array([f.get(n) for f in found], t) for n, t in zip(names, types)]
+        yield pa.record_batch([paths, batch.column("byte_length"), batch.column("modified_at"), *columns], FILE_SCHEMA.names)
 
 
 def list_raw_zone(spark: SparkSession, root_glob: str) -> DataFrame:
@@ -387,31 +418,37 @@ def list_raw_zone(spark: SparkSession, root_glob: str) -> DataFrame:
 
     File metadata comes from the ``binaryFile`` source without reading file
     contents; footers are read in parallel on executors, one task per slice
-    of the listing.  Zero-byte files are not listed by that source.
+    of the listing.  Beyond the columns of a listing it has ``uri`` (the path as
+    Spark's readers write it, percent-encoded), ``rows``, and ``reason`` and
+    ``error`` for files that do not open (see ``open_footer``).
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root_glob)
-        .select(
-            # Written as in the rows read later, with blanks and the like percent-encoded.
-            F.col("_metadata.file_path").alias("path"),
-            F.col("length").alias("byte_length"),
-            F.convert_timezone(
-                F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")
-            ).alias("modified_at"),
-        )
-    )
-    return files.mapInArrow(_probe_footers, LISTING_SCHEMA)
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root_glob)
+    modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    files = source.select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("byte_length"), modified.alias("modified_at"))
+    # The source lists files without bytes but gives no rows for them.
+    named = spark.createDataFrame([(uri,) for uri in source.inputFiles()], "uri string")
+    same = F.regexp_replace("uri", "^file:/+", "file:/").alias("name")  # local files are spelled both ways
+    empty = named.select("uri", same).join(files.select(same), "name", "left_anti").collect()
+    if empty:
+        times = [(r["uri"], 0, modified_time(spark, unquote(r["uri"]))) for r in empty]
+        files = files.unionByName(spark.createDataFrame(times, "uri string, byte_length long, modified_at timestamp_ntz"))
+    return files.mapInArrow(_probe_footers, FILE_SCHEMA)
+
+
+def literal_path(path: str) -> str:
+    """A path whose pattern characters stand for themselves in Spark's readers."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Read readable files as text rows, one scan per distinct footer schema.
 
     Every file in a scan shares one exact schema, so the vectorised reader
-    stays on and no file is skipped for its types.  Rows carry ``file_path``,
-    ``row_index`` (from ``_metadata``) and ``landed_at``.
+    stays on and no file is skipped for its types.  Times with a zone are
+    printed in UTC.  Rows carry ``file_path``, ``row_index`` (from
+    ``_metadata``) and ``landed_at``.
     """
+    probed = probed if "uri" in probed.columns else probed.withColumn("uri", F.col("path"))
     groups = (
         probed.where("readable")
         .groupBy("column_names", "column_types")
@@ -425,8 +462,10 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
         schema = T.StructType(
             [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(g["column_names"], g["column_types"])]
         )
-        df = spark.read.schema(schema).parquet(*[unquote(p) for p in g["paths"]])
-        located = df.select(*[F.col(f"`{n}`") for n in g["column_names"]], "_metadata.file_path", "_metadata.row_index")
+        df = spark.read.schema(schema).parquet(*[literal_path(p) for p in g["paths"]])
+        zoned = {n for n, t in zip(g["column_names"], g["column_types"]) if t == "timestamp"}
+        values = [P.utc_text(F.col(f"`{n}`")).alias(n) if n in zoned else F.col(f"`{n}`") for n in g["column_names"]]
+        located = df.select(*values, "_metadata.file_path", "_metadata.row_index")
         own = stringify_columns(located, keep=("file_path", "row_index"))
         frames.append(
             own.select(
@@ -436,5 +475,6 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
             )
         )
     rows = union_by_name(frames)
-    landed = _readable_side(probed).select("file_path", "landed_at")
-    return rows.join(landed, "file_path")
+    landed = probed.where("readable").select("uri", "path", F.col("modified_at").alias("landed_at"))
+    located = rows.join(bounded_broadcast(landed), F.col("file_path") == F.col("uri"))
+    return located.select(F.col("path").alias("file_path"), *[c for c in rows.columns if c != "file_path"], "landed_at")
