@@ -452,7 +452,7 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
     groups = (
         probed.where("readable")
         .groupBy("column_names", "column_types")
-        .agg(F.collect_list("path").alias("paths"))
+        .agg(F.collect_list("uri").alias("uris"))
         .collect()
     )
     if names is None:
@@ -462,7 +462,7 @@ def read_drifted_parquet(spark: SparkSession, probed: DataFrame, names: list[str
         schema = T.StructType(
             [T.StructField(n, T._parse_datatype_string(t)) for n, t in zip(g["column_names"], g["column_types"])]
         )
-        df = spark.read.schema(schema).parquet(*[literal_path(p) for p in g["paths"]])
+        df = spark.read.schema(schema).parquet(*[literal_path(unquote(uri)) for uri in g["uris"]])
         zoned = {n for n, t in zip(g["column_names"], g["column_types"]) if t == "timestamp"}
         values = [P.utc_text(F.col(f"`{n}`")).alias(n) if n in zoned else F.col(f"`{n}`") for n in g["column_names"]]
         located = df.select(*values, "_metadata.file_path", "_metadata.row_index")
