@@ -161,7 +161,7 @@ def encode_chunk_messages(chunk_files: DataFrame, requests: DataFrame, at: dt.da
     joined = named.join(meta, "upload_id", "left")
     if at.tzinfo is not None:
         at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    first_line = F.substring_index(F.col("content"), "\n", 1)
+    first_line = F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), r"^\s+|\s+$", "")
     msg = F.struct(
         F.col("upload_id"),
         F.col("dataset_name"),

@@ -162,11 +162,15 @@ def raw_to_bronze(
     return load_rows(spark, text, table, at, work, files_read, skipped, null_safe)
 
 
-def parquet_to_bronze(spark: SparkSession, discovered: DataFrame, table: PartitionedTable, at: dt.datetime, work: str) -> LoadResult:
+def parquet_to_bronze(
+    spark: SparkSession, discovered: DataFrame, table: PartitionedTable, at: dt.datetime, work: str, order: Column | None = None
+) -> LoadResult:
     """Load real Parquet files into ``table``; files that do not open are skipped and reported with their error.
 
     ``discovered`` holds the wanted files of a ``raw_zone.list_raw_zone``
-    listing.  It is stored first, so that each footer is opened once.
+    listing.  It is stored first, so that each footer is opened once.  Of files
+    with the same time the one with the greater ``order`` counts as the later
+    (by default the greater path).
     """
     discovered.write.parquet(f"{work}/files")
     probed = raw_zone.probe_files(spark.read.parquet(f"{work}/files"))
@@ -175,6 +179,8 @@ def parquet_to_bronze(spark: SparkSession, discovered: DataFrame, table: Partiti
     for path, error in skipped:
         log.warning("skipping %s: %s", path, error)
     rows = raw_zone.read_drifted_parquet(spark, probed, cleaning.RAW_COLUMNS)
+    if order is not None:
+        rows = rows.withColumn("file_path", order)
     return load_rows(spark, rows, table, at, work, probed.where("readable").count(), skipped)
 
 

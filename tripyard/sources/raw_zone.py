@@ -15,6 +15,7 @@ same column may be FLOAT in one file, DOUBLE in another and STRING in a third.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from functools import reduce
 from string import punctuation
@@ -29,6 +30,8 @@ from tripyard.session import bounded_broadcast, modified_time
 
 DEFAULT_RAW_GLOB = "s3a://raw/taxi/*/*.parquet"
 NOT_PARQUET = "not a parquet file"
+# Footer entry in which landed chunks keep the time their CSV file was stored.
+STORED_AT = b"tripyard.stored_at"
 
 LISTING_SCHEMA = T.StructType(
     [
@@ -363,7 +366,8 @@ FILE_SCHEMA = T.StructType(
 def open_footer(head: bytes, tail: bytes, size: int) -> dict:
     """What a Parquet file says of itself, from its first 4 bytes and its footer with the 8 bytes after it.
 
-    Gives ``rows``, ``column_names`` and ``column_types``, or a ``reason``
+    Gives ``rows``, ``column_names``, ``column_types`` and, for a landed chunk,
+    ``stored_at``, or a ``reason``
     (``empty``, ``not_parquet``, ``truncated`` or ``bad_footer``) and the ``error``.
     """
     import pyarrow as pa
@@ -380,25 +384,33 @@ def open_footer(head: bytes, tail: bytes, size: int) -> dict:
         schema = metadata.schema.to_arrow_schema()
     except (pa.ArrowException, OSError) as error:  # the bytes are in memory, so this is no storage error
         return {"reason": "bad_footer", "error": str(error) or type(error).__name__}
+    stored_at = (metadata.metadata or {}).get(STORED_AT)
     return {
+        "stored_at": stored_at and dt.datetime.fromisoformat(stored_at.decode()),
         "rows": metadata.num_rows,
         "column_names": [field.name for field in schema],
         "column_types": [_spark_type_name(field.type) for field in schema],
     }
 
 
+def file_store(uri: str):
+    """The pyarrow file system of a URI or absolute path, and the path in it."""
+    from pyarrow import fs
+
+    # Spark leaves letters beyond ASCII as they are.
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=punctuation)) if ":" in uri else uri)
+
+
 def _probe_footers(batches):
     """Open each listed file's footer (on executors); storage and permission errors stop the job."""
     import pyarrow as pa
-    from pyarrow import fs
 
     names = ["magic", "column_names", "column_types", "uri", "rows", "reason", "error"]
     types = [pa.string(), *[pa.list_(pa.string())] * 2, pa.string(), pa.int64(), pa.string(), pa.string()]
     for batch in batches:
         found = []
         for uri, size in zip(batch.column("uri").to_pylist(), batch.column("byte_length").to_pylist()):
-            # Spark leaves letters beyond ASCII as they are.
-            filesystem, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=punctuation)))
+            filesystem, path = file_store(uri)
             with filesystem.open_input_file(path) as file:
                 head = file.read(4)
                 file.seek(max(0, size - 8))
@@ -410,7 +422,8 @@ def _probe_footers(batches):
             found.append({"magic": head.decode("latin-1"), "uri": uri, **open_footer(head, tail, size)})
         paths = pa.array([unquote(f["uri"]) for f in found], pa.string())
         columns = [pa.array([f.get(n) for f in found], t) for n, t in zip(names, types)]
-        yield pa.record_batch([paths, batch.column("byte_length"), batch.column("modified_at"), *columns], FILE_SCHEMA.names)
+        times = [f.get("stored_at") or t for f, t in zip(found, batch.column("modified_at").to_pylist())]
+        yield pa.record_batch([paths, batch.column("byte_length"), pa.array(times, pa.timestamp("us")), *columns], FILE_SCHEMA.names)
 
 
 def list_raw_zone(spark: SparkSession, root_glob: str) -> DataFrame:
@@ -420,7 +433,8 @@ def list_raw_zone(spark: SparkSession, root_glob: str) -> DataFrame:
     contents; footers are read in parallel on executors, one task per slice
     of the listing.  Beyond the columns of a listing it has ``uri`` (the path as
     Spark's readers write it, percent-encoded), ``rows``, and ``reason`` and
-    ``error`` for files that do not open (see ``open_footer``).
+    ``error`` for files that do not open (see ``open_footer``).  ``modified_at``
+    of a landed chunk is the time its CSV file was stored.
     """
     source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root_glob)
     modified = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
