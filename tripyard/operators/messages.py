@@ -150,9 +150,11 @@ def newline_count(c: Column) -> Column:
     return (F.length(c) - F.length(F.regexp_replace(c, "\n", ""))).cast("long")
 
 
-def encode_chunk_messages(chunk_files: DataFrame, requests: DataFrame, at: dt.datetime) -> DataFrame:
+def encode_chunk_messages(chunk_files: DataFrame, requests: DataFrame, at: dt.datetime, dataset_from_name: bool = False) -> DataFrame:
     """The JSON announcement of every stored chunk, keyed by its upload.
 
+    The dataset is that of the upload's request.  Without a request it is
+    NULL, or with ``dataset_from_name`` what the file name says.
     NULL fields are written as ``null``; ``published_at`` is the run time as
     ISO text with six fractional digits.
     """
@@ -162,9 +164,10 @@ def encode_chunk_messages(chunk_files: DataFrame, requests: DataFrame, at: dt.da
     if at.tzinfo is not None:
         at = at.astimezone(dt.timezone.utc).replace(tzinfo=None)
     first_line = F.regexp_replace(F.substring_index(F.col("content"), "\n", 1), r"^\s+|\s+$", "")
+    dataset = F.coalesce("dataset_name", "name_dataset") if dataset_from_name else F.col("dataset_name")
     msg = F.struct(
         F.col("upload_id"),
-        F.col("dataset_name"),
+        dataset.alias("dataset_name"),
         F.col("chunk_id"),
         F.col("file_name").alias("filename"),
         (utf8_bytes("content") / F.lit(float(MIB))).alias("chunk_size_mb"),
@@ -182,6 +185,23 @@ def encode_chunk_messages(chunk_files: DataFrame, requests: DataFrame, at: dt.da
     )
 
 
+def unannounced_chunks(log: DataFrame, chunk_files: DataFrame) -> DataFrame:
+    """Stored chunks none of whose files a usable message names: upload_id, chunk_id and the file to announce.
+
+    Of several files that is the one stored last, then the one with the greater name.
+    """
+    decoded = decode_chunk_messages(log)
+    named = decoded.where(landing_valid(decoded)).select("upload_id", F.col("filename").alias("file_name"), F.lit(True).alias("named"))
+    files = chunk_files_named(chunk_files.select("upload_id", "file_name", "stored_at")).where("chunk_id IS NOT NULL")
+    return (
+        files.join(named.distinct(), ["upload_id", "file_name"], "left")
+        .groupBy("upload_id", "chunk_id")
+        .agg(F.max_by("file_name", F.struct("stored_at", "file_name")).alias("file_name"), F.count("named").alias("names"))
+        .where("names = 0")
+        .drop("names")
+    )
+
+
 def message_quarantine(log: DataFrame, chunk_files: DataFrame) -> DataFrame:
     """Messages the landing flow cannot use, with the first reason that applies."""
     d = decode_chunk_messages(log)
