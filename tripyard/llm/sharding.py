@@ -46,8 +46,9 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
     before = F.col("part_start") + F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     # One row per partition, so the broadcast is bounded by the partition count.
     cut = placed.join(F.broadcast(offsets), "part").withColumn("before", before)
-    middle = (F.col("before") * 2 + F.col("size")).cast("decimal(38,0)")
-    cut = cut.withColumn("shard", F.floor(middle * shards / (F.col("total") * 2)).cast("int"))
+    # Whole numbers all through: a rounded quotient could put the last document beyond the last shard.
+    middle = (F.col("before") * 2 + F.col("size")).cast("decimal(28,0)") * F.lit(shards)
+    cut = cut.withColumn("middle", middle).withColumn("shard", F.expr("CAST(middle DIV (total * 2) AS INT)")).drop("middle")
 
     in_shard = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
