@@ -22,6 +22,7 @@ from tripyard.llm.corpus import saved, text_or_empty
 
 BLOCK = 1 << 21
 BUFFERED_RUNS = 1 << 20
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(2 * BLOCK, _BASE, np.uint64), dtype=np.uint64)
 _INVERSES = np.cumprod(np.full(2 * BLOCK, pow(_BASE, -1, 1 << 64), np.uint64), dtype=np.uint64)
@@ -46,6 +47,10 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return _mix((sums[end] - sums[start]) * _INVERSES[start])
 
 
+def _digest(word: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+
+
 def byte_codes(text: bytes) -> np.ndarray:
     """One code for each byte."""
     return _BYTE_CODES[np.frombuffer(text, np.uint8)]
@@ -55,7 +60,12 @@ def word_codes(text: bytes) -> np.ndarray:
     """One hash for each word, words being separated by ASCII white space."""
     if len(text) < 2 * BLOCK:
         edge = np.diff(np.concatenate(([True], _IS_SPACE[np.frombuffer(text, np.uint8)], [True])).astype(np.int8))
-        return _hashes(_prefix_sums(byte_codes(text)), np.flatnonzero(edge == -1), np.flatnonzero(edge == 1))
+        starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+        found = _hashes(_prefix_sums(byte_codes(text)), starts, ends)
+        # Some long strings have equal Rabin-Karp hashes modulo 2^64 for any base.
+        for i in np.flatnonzero(ends - starts > LONG_WORD):
+            found[i] = _digest(text[starts[i] : ends[i]])
+        return found
     halves = text[:BLOCK].rsplit(None, 1), text[BLOCK:]
     if len(halves[0]) == 2 and halves[0][0]:
         cut = len(halves[0][0])
