@@ -11,6 +11,8 @@ import pytest
 
 from tripyard.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, language, main_text, mixing, repeated_bytes
 from tripyard.llm import repeated_windows, sharding
+from tripyard.llm.corpus import split_by_ids
+from tripyard.llm.repeats import word_codes
 from tripyard.llm.suffix_arrays import suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n int, start int, part int"
@@ -180,6 +182,56 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert abs(first.groupby("source", dropna=False)["target"].first().sum() - first["size"].sum()) < 1e-6
 
 
+def test_last_short_document_of_a_large_table_is_in_the_last_shard(spark):
+    rows = [(i, "x" * 5_000_000) for i in range(16)] + [(99, "x")]
+    found = by_id(sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8))
+    assert found[99][2] == 7 and found[0][2] == 0
+
+
+def test_long_words_with_equal_polynomial_hashes_are_told_apart():
+    """Thue-Morse words of 1,024 letters collide modulo 2^64 whatever the base is."""
+    word = b"a"
+    while len(word) < 1024:
+        word += word.translate(bytes.maketrans(b"ab", b"ba"))
+    first, second = word_codes(word + b" " + word.translate(bytes.maketrans(b"ab", b"ba")))
+    assert first != second
+
+
+def test_taking_the_mix_keeps_clashing_columns(spark):
+    rows = [(i, "w " * (i % 9), "en", "ab"[i % 2], i, 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _id long, copies int")
+    taken = mixing.take_mix(docs)
+    copies = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs).collect()}
+    assert taken.columns == docs.columns
+    assert sorted(map(tuple, taken.collect())) == sorted(r for r in rows for _ in range(copies[r[0]]))
+
+
+def test_dropping_near_copies_keeps_one_of_each_group(docs):
+    group = {i: g for i, (_, g) in by_id(jaccard_join.near_duplicates(docs)).items()}
+    kept = jaccard_join.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values())) != sorted(group)
+
+
+def test_splitting_by_ids_separates_surely_and_loses_nothing(spark):
+    rows = spark.range(20_000).selectExpr("id AS bucket", "id AS bits")
+    wanted = spark.range(0, 20_000, 40)
+    likely, others = ([r["bucket"] for r in part.collect()] for part in split_by_ids(rows, "bucket", wanted))
+    assert sorted(likely + others) == list(range(20_000))
+    assert set(range(0, 20_000, 40)) <= set(likely) and len(likely) < 2_000
+
+
+def test_documents_without_a_language_go_and_the_others_get_theirs(spark):
+    rng = random.Random(3)
+    common = {"en": ["the", "and", "with", "thing"], "de": ["der", "und", "nicht", "über"]}
+    rows = [(i, " ".join(rng.choices(common[lang], k=30)), lang) for i in range(80) for lang in [rng.choice(list(common))]]
+    odd = [(900, None, "en"), (901, "12 !", "de"), (902, "the thing and " * 200_000, None), (903, "", None)]
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    assert {r["doc_id"]: r["lang"] for r in language.drop_unidentified(docs).collect()} == {**{r[0]: r[2] for r in rows}, 902: "en"}
+    unlabelled = docs.selectExpr("doc_id", "text", "CAST(NULL AS STRING) AS lang")
+    assert language.drop_unidentified(unlabelled).count() == len(rows) + 1
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(3)
     common = {"en": ["the", "and", "with", "thing"], "de": ["der", "und", "nicht", "über"], "fr": ["le", "et", "être", "que"]}

@@ -14,6 +14,7 @@ from tripyard.llm.corpus import read_table, text_or_empty
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 13
 PIECE_BYTES = 2048
+PART_BYTES = PIECE_BYTES << 10
 LANDMARKS = 400
 SAMPLE_PER_LANGUAGE = 200
 SAMPLE_CHARS = 50_000
@@ -46,6 +47,20 @@ def _presence(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return has, owner
 
 
+def _bounded_parts(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Texts as lists of bounded size, with the text that each part is of; parts end where pieces do."""
+    numbers, parts, size = [], [], 0
+    for i, text in enumerate(texts):
+        for start in range(0, max(1, len(text)), PART_BYTES):
+            if size + len(text[start : start + PART_BYTES]) > PART_BYTES:
+                yield np.array(numbers), parts
+                numbers, parts, size = [], [], 0
+            numbers.append(i)
+            parts.append(text[start : start + PART_BYTES])
+            size += len(parts[-1]) + PIECE_BYTES
+    yield np.array(numbers), parts
+
+
 def _unit(has: np.ndarray) -> np.ndarray:
     """Rows scaled so that a dot product is the share of n-grams two pieces have in common."""
     has /= np.sqrt(np.maximum(has.sum(axis=1, keepdims=True), 1))
@@ -62,11 +77,12 @@ class LanguageModel:
         """The best language of each whole text, and its share of the softmax over all."""
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        has, owner = _presence(texts)
-        scores = _unit(has) @ self.weights + self.bias
-        total = np.zeros((len(texts), len(self.languages)))
-        np.add.at(total, owner, scores)
-        mean = 6 * total / np.bincount(owner, minlength=len(texts))[:, None]
+        total, pieces = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for numbers, parts in _bounded_parts(texts):
+            has, owner = _presence(parts)
+            np.add.at(total, numbers[owner], _unit(has) @ self.weights + self.bias)
+            np.add.at(pieces, numbers[owner], 1)
+        mean = 6 * total / pieces[:, None]
         share = np.exp(mean - mean.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
         best = share.argmax(axis=1)
@@ -170,8 +186,20 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose language cannot be told, columns unchanged."""
-    found = identify(docs, fit_languages(docs, ~held_out(id_col), id_col=id_col, text_col=text_col), id_col, text_col)
-    known = found.where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("_known_id")).distinct()
-    return docs.join(known, F.col(id_col) == F.col("_known_id"), "left_semi")
+def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without the documents whose language cannot be told; ``lang`` says what the others' texts are in.
+
+    The model's answer replaces a given language, which may be missing or
+    wrong.  Null texts and texts without a letter go.  Where no document has a
+    language there is nothing to learn from, and all others stay as they are.
+    """
+    model = fit_languages(docs, ~held_out(id_col), id_col=id_col, text_col=text_col, lang_col=lang_col)
+    known = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    if not model.languages:
+        return known
+
+    @F.pandas_udf("string")
+    def predicted(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.predict([t.encode() for t in texts])[0], dtype=object)
+
+    return known.withColumn(lang_col, predicted(text_col))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.llm.corpus import WORD, read_table, saved, text_or_empty
+from tripyard.llm.corpus import WORD, fresh_name, read_table, saved, text_or_empty
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -168,10 +168,13 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` repeated as often as the mix takes each; ids must be unique."""
-    copies = mix_sources(docs, id_col=id_col).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, F.col(id_col) == F.col("_id"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    """``docs`` repeated as often as the mix takes each, columns unchanged; ids must be unique.
+
+    Null texts have no words and are taken as often as the mix's chances say; an empty table stays empty.
+    """
+    copies = mix_sources(docs, id_col=id_col).where("copies > 0").select("doc_id", F.sequence(F.lit(1), "copies").alias("copies"))
+    repeated = docs.join(copies, docs[id_col] == copies["doc_id"])
+    return repeated.select(*[docs[c] for c in docs.columns], F.explode(copies["copies"]).alias(fresh_name(docs, "copy"))).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
