@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import components
-from tripyard.llm.corpus import read_table, saved, text_or_empty
+from tripyard.llm.corpus import read_table, saved, split_by_ids, text_or_empty
 from tripyard.llm.repeats import word_codes
 
 WORDS = 5
@@ -285,7 +285,8 @@ def similar_links(
         links += _similar([np.frombuffer(t, np.uint64) for t in block["tokens"]], block["doc_id"].to_numpy(), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    clustered = texts.join(sized, "doc_id").select("doc_id", "text", "component", "members")
+    likely, _ = split_by_ids(texts, "doc_id", clusters.select("doc_id"))
+    clustered = likely.join(sized, "doc_id").select("doc_id", "text", "component", "members")
     sets = clustered.mapInPandas(sets_of, "doc_id long, component long, members long, tokens binary")
     found = in_blocks(sets, compared).groupBy("component", "one", "two").applyInPandas(compare, "a long, b long")
     return equal.unionByName(found)
@@ -314,8 +315,9 @@ def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT
     """``docs`` with one document (the smallest id) of each group of near duplicates, columns unchanged."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     links = similar_links(texts, sketched(texts, words, percent), words, percent)
-    gone = components(links).where("node <> component").select(F.col("node").alias("_gone_id"))
-    return docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
+    gone = components(links).where("node <> component").select(F.col("node").alias("gone"))
+    likely, others = split_by_ids(docs, id_col, gone)
+    return others.union(likely.join(gone, likely[id_col] == gone["gone"], "left_anti"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
