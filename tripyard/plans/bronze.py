@@ -17,15 +17,26 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard import TRIP_KEY
 from tripyard.functions import parsing as P
 from tripyard.operators import cleaning, dedup
 from tripyard.session import new_work_dir
-from tripyard.sinks.tables import PartitionedTable, create_partitioned_table, upsert_table
+from tripyard.sinks.tables import (
+    FileUpsertCounts,
+    PartitionedTable,
+    create_partitioned_table,
+    day_filter,
+    touched_days,
+    upsert_matching_files,
+    upsert_table,
+)
 from tripyard.sources import raw_zone
 
 log = logging.getLogger(__name__)
 
 BRONZE_ORDER = cleaning.BRONZE_COLUMNS + ["pickup_day"]
+# In tables that keep them: the raw file a trip came from, and when it landed.
+SOURCE_COLUMNS = ["data_source", "landed_at"]
 
 
 @dataclasses.dataclass
@@ -56,17 +67,35 @@ class LoadResult:
     at: dt.datetime | None = None
 
 
-def bronze_source(rows: DataFrame, at: dt.datetime) -> tuple[DataFrame, list[Observation]]:
+def bronze_source(rows: DataFrame, at: dt.datetime, columns: list[str] = BRONZE_ORDER) -> tuple[DataFrame, list[Observation]]:
     """Clean and deduplicate text rows into bronze layout, with observed counts."""
     seen, kept, unique = Observation("source_rows"), Observation("cleaned_rows"), Observation("loaded_rows")
     observed = rows.observe(seen, F.count(F.lit(1)).alias("n"))
     cleaned = cleaning.clean_trips(observed, at, carry=("file_path", "row_index", "landed_at"))
     cleaned = cleaned.observe(kept, F.count(F.lit(1)).alias("n"))
     latest = dedup.dedup_latest(cleaned)
-    bronze = latest.withColumn("pickup_day", P.utc_day("pickup_datetime")).select(*BRONZE_ORDER)
+    bronze = latest.withColumns({"pickup_day": P.utc_day("pickup_datetime"), "data_source": F.col("file_path")}).select(*columns)
     return bronze.observe(unique, F.count(F.lit(1)).alias("n")), [seen, kept, unique]
 
 
+def without_outdated(staged: DataFrame, table: PartitionedTable, work: str) -> DataFrame:
+    """New trips without those that the table already has from a later file (of the same time: a greater path).
+
+    Only table rows that landed after the oldest new one are looked at, so a
+    load of newly landed files reads almost nothing here.
+    """
+    spark = staged.sparkSession
+    oldest = staged.select(F.min("landed_at").cast("string")).first()[0]
+    later = table.read(spark).where(day_filter(touched_days(staged)) & (F.col("landed_at") >= F.lit(oldest).cast("timestamp_ntz")))
+    if later.isEmpty():
+        return staged
+    later = later.select(*[F.col(k).alias(f"_l_{k}") for k in TRIP_KEY], F.struct(*SOURCE_COLUMNS[::-1]).alias("_later"))
+    same = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in TRIP_KEY]
+    current = staged.join(later, [*same, F.col("_later") > F.struct(*SOURCE_COLUMNS[::-1])], "left_anti")
+    current.write.parquet(f"{work}/current")
+    return spark.read.schema(staged.schema).parquet(f"{work}/current")
+
+
 def load_rows(
     spark: SparkSession,
     text: DataFrame,
@@ -76,27 +105,37 @@ def load_rows(
     files_read: int = 0,
     skipped: list[tuple[str, str]] | None = None,
     null_safe: bool = True,
+    keep_sources: bool = False,
+    notes: dict | None = None,
 ) -> LoadResult:
     """Clean, deduplicate and create-or-upsert text rows into ``table``.
 
     ``text`` holds raw text rows with ``file_path``, ``row_index`` and
     ``landed_at``.  The deduplicated source is written once below ``work``
     (its counts observed in that job); the table step reads it from there.
+    A table that keeps its trips' sources (``keep_sources``, or an earlier
+    load's) never has a trip replaced by an older file's version.  ``notes``
+    are published with the rows.
     """
     skipped = skipped or []
-    source, (seen, kept, unique) = bronze_source(text, at)
+    exists = table.exists(spark)
+    has_sources = exists and set(SOURCE_COLUMNS) <= set(table.read(spark).columns)
+    columns = BRONZE_ORDER + SOURCE_COLUMNS if keep_sources or has_sources else BRONZE_ORDER
+    source, (seen, kept, unique) = bronze_source(text, at, columns)
     source.write.mode("errorifexists").option("compression", "snappy").parquet(f"{work}/source")
     staged = spark.read.schema(source.schema).parquet(f"{work}/source")
     source_rows, cleaned_rows, loaded_rows = (int(o.get["n"]) for o in (seen, kept, unique))
 
-    if table.exists(spark):
+    if exists:
+        if has_sources:
+            staged = without_outdated(staged, table, work)
         before = table.notes(spark)
-        notes = {} if "base" in before or not before else {"base": before["version"]}  # the last version without raw files
-        counts = upsert_table(spark, staged, table, null_safe=null_safe, stage_dir=f"{work}/merged", notes=notes)
+        base = {} if "base" in before or not before else {"base": before["version"]}  # the last version without raw files
+        counts = upsert_table(spark, staged, table, null_safe=null_safe, stage_dir=f"{work}/merged", notes=base | (notes or {}))
         rows_before, rows_after = counts.rows_before, counts.rows_after
         inserted, updated, days = counts.inserted, counts.updated, counts.days
     else:
-        create_partitioned_table(spark, staged, table)
+        create_partitioned_table(spark, staged, table, notes)
         rows_before, rows_after = 0, table.read(spark).count()
         inserted, updated = loaded_rows, 0
         days = [r[0] for r in staged.select("pickup_day").distinct().collect()]
@@ -162,6 +201,20 @@ def raw_to_bronze(
     return load_rows(spark, text, table, at, work, files_read, skipped, null_safe)
 
 
+def late_files_to_bronze(spark: SparkSession, files: DataFrame, rows: DataFrame, table: PartitionedTable, at: dt.datetime) -> FileUpsertCounts:
+    """Load a few late raw files (probed) into a folder table, leaving data files without a replaced trip as they are."""
+    work = new_work_dir(spark, "late-files")
+    tracked = set(SOURCE_COLUMNS) <= set(table.read(spark).columns)
+    source, _ = bronze_source(raw_zone.scan_drifted_rows(rows, files), at, BRONZE_ORDER + SOURCE_COLUMNS if tracked else BRONZE_ORDER)
+    source.write.parquet(f"{work}/source")
+    staged = spark.read.schema(source.schema).parquet(f"{work}/source")
+    if tracked:
+        staged = without_outdated(staged, table, work)
+    counts = upsert_matching_files(spark, staged, table)
+    log.info("%d trips updated, %d inserted, %d data files rewritten", counts.updated, counts.inserted, counts.files_rewritten)
+    return counts
+
+
 def parquet_to_bronze(
     spark: SparkSession, discovered: DataFrame, table: PartitionedTable, at: dt.datetime, work: str, order: Column | None = None
 ) -> LoadResult:

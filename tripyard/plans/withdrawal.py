@@ -12,7 +12,7 @@ from tripyard import TRIP_KEY
 from tripyard.functions import parsing as P
 from tripyard.operators import cleaning, dedup
 from tripyard.operators.upsert import with_keys_in
-from tripyard.plans.bronze import BRONZE_ORDER, of_upload, without_uploads
+from tripyard.plans.bronze import BRONZE_ORDER, SOURCE_COLUMNS, of_upload, without_uploads
 from tripyard.session import new_work_dir
 from tripyard.sinks.tables import PartitionedTable, clean_up, day_filter, extra_matched_days, replace_days, touched_days
 from tripyard.sources import raw_zone
@@ -55,15 +55,17 @@ def withdraw_upload(
         text = raw_zone.scan_drifted_rows(rows, files)
         return cleaning.clean_trips(text, at, carry=("file_path", "row_index", "landed_at"))
 
+    columns = [c for c in table.read(spark).columns if c in BRONZE_ORDER + SOURCE_COLUMNS]
     work = new_work_dir(spark, "withdrawal")
     own = trips(probed.where(of_upload(upload_id))).select(*TRIP_KEY).distinct()
     own.withColumn("pickup_day", P.utc_day("pickup_datetime")).write.parquet(f"{work}/own")
     own = spark.read.parquet(f"{work}/own")
     others = probed.where(~of_upload(upload_id))
     if others.where("readable").isEmpty():
-        best = table.read(spark).select(*BRONZE_ORDER).limit(0)
+        best = table.read(spark).select(*columns).limit(0)
     else:
-        best = dedup.dedup_latest(with_keys_in(trips(others), own)).withColumn("pickup_day", P.utc_day("pickup_datetime")).select(*BRONZE_ORDER)
+        best = dedup.dedup_latest(with_keys_in(trips(others), own))
+        best = best.withColumns({"pickup_day": P.utc_day("pickup_datetime"), "data_source": F.col("file_path")}).select(*columns)
     best.write.parquet(f"{work}/best")
     best = spark.read.parquet(f"{work}/best")
 
@@ -73,10 +75,10 @@ def withdraw_upload(
     if "base" in notes:
         days += extra_matched_days(spark, own, table, days, TRIP_KEY, "pickup_datetime", True, notes["base"])
         earlier = table.read(spark, notes["base"]).where(day_filter(days)).select(*BRONZE_ORDER)
-        back = best.unionByName(with_keys_in(with_keys_in(earlier, own), best, how="left_anti"))
+        back = best.unionByName(with_keys_in(with_keys_in(earlier, own), best, how="left_anti"), allowMissingColumns=True)
     back.write.parquet(f"{work}/back")
     back = spark.read.parquet(f"{work}/back")
-    kept = with_keys_in(table.read(spark).where(day_filter(days)).select(*BRONZE_ORDER), own, how="left_anti")
+    kept = with_keys_in(table.read(spark).where(day_filter(days)).select(*columns), own, how="left_anti")
     replace_days(spark, kept.unionByName(back), days, table, notes={"withdrawn": [*withdrawn, upload_id]})
     returned = back.select(F.count_distinct(dedup.key_struct())).first()[0]
     return Withdrawal(own.count() - returned, returned, days)

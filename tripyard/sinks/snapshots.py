@@ -2,11 +2,14 @@
 
 A load writes the partitions it replaces to a folder of its own,
 ``{path}/data/load={id}/{partition}``, which nobody reads yet.  Publishing adds
-one small file to ``{path}/_versions`` that says which load's folder holds
-each partition; the file with the highest number is the table.  So readers see
+one small file to ``{path}/_versions`` that says where each partition's rows
+lie; the file with the highest number is the table.  So readers see
 all of a load or nothing of it, a load that dies leaves the table as it was,
 and older versions can still be read.
 
+A partition is a load's whole folder, or, once a load has rewritten only some
+of its data files, a list of files and folders of several loads.
+
 A table needs a single writer.  Folders of unpublished loads are removed by
 the session that wrote them; those of other sessions are only listed
 (``unpublished_loads``).
@@ -32,11 +35,11 @@ _written: dict[str, set[str]] = {}
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """What a table holds: its schema, the load behind each partition, and notes that later loads keep."""
+    """What a table holds: its schema, the folders and files (below ``data``) of each partition, and notes that later loads keep."""
 
     number: int
     schema: T.StructType
-    loads: dict[str, str]
+    parts: dict[str, list[str]]
     notes: dict = dataclasses.field(default_factory=dict)
 
 
@@ -51,43 +54,91 @@ def read_version(spark: SparkSession, path: str, number: int | None = None) -> V
     if name not in names:
         return None
     found = json.loads(read_note(spark, f"{path}/_versions/{name}"))
-    return Version(int(name.split(".")[0]), T.StructType.fromJson(found["schema"]), found["loads"], found["notes"])
+    return Version(int(name.split(".")[0]), T.StructType.fromJson(found["schema"]), found["parts"], found["notes"])
+
+
+def wider_schema(schema: T.StructType, other: T.StructType) -> T.StructType:
+    """``schema`` with the columns that only ``other`` has at its end."""
+    return T.StructType([*schema.fields, *[f for f in other.fields if f.name not in schema.names]])
+
+
+def with_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows with the columns of ``schema``, NULL where they lack one."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
 
+def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], file_col: str | None = None) -> DataFrame:
+    """The rows of some folders and files of a table; ``file_col`` names the data file (below ``data``) of each row."""
+    if not parts:
+        return with_schema(spark.createDataFrame([], schema), schema.add(file_col, "string") if file_col else schema)
+    rows = spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*[f"{path}/data/{part}" for part in parts])
+    file = [F.substring_index("_metadata.file_path", "/", -3).alias(file_col)] if file_col else []
+    return rows.select(*schema.names, *file)
 
-def read_rows(spark: SparkSession, path: str, version: Version) -> DataFrame:
-    if not version.loads:
-        return spark.createDataFrame([], version.schema)
-    folders = [f"{path}/data/load={load}/{partition}" for partition, load in sorted(version.loads.items())]
-    rows = spark.read.schema(version.schema).option("basePath", f"{path}/data").parquet(*folders)
-    return rows.select(*version.schema.names)
 
+def read_rows(spark: SparkSession, path: str, version: Version, file_col: str | None = None) -> DataFrame:
+    return read_parts(spark, path, version.schema, [part for _, own in sorted(version.parts.items()) for part in own], file_col)
 
-def write_load(rows: DataFrame, path: str, partition_col: str) -> str:
-    """Write rows as a new, unpublished load of the table; returns its id."""
+
+def write_load(rows: DataFrame, path: str, partition_col: str, rows_per_file: int = 0, order: tuple[str, ...] = ()) -> str:
+    """Write rows as a new, unpublished load of the table; returns its id.
+
+    With ``rows_per_file`` no data file holds more rows; with ``order`` each
+    holds a narrow range of those columns.
+    """
     load = uuid.uuid4().hex
     _written.setdefault(path, set()).add(load)
+    rows = rows.hint("rebalance", F.col(partition_col))
+    if order:
+        rows = rows.sortWithinPartitions(partition_col, *order)
     (
-        rows.hint("rebalance", F.col(partition_col))
-        .write.option("compression", "snappy")
+        rows.write.option("compression", "snappy")
+        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(partition_col)
         .parquet(f"{path}/data/load={load}")
     )
     return load
 
 
+def without_files(spark: SparkSession, path: str, parts: list[str], gone: set[str]) -> list[str]:
+    """A partition's parts without some data files; a folder that holds one becomes a list of its other files."""
+    left = []
+    for part in parts:
+        if part in gone:
+            continue
+        if any(file.startswith(f"{part}/") for file in gone):
+            files = [f"{part}/{name}" for name in list_files(spark, f"{path}/data/{part}")]
+            left += [file for file in files if file not in gone]
+        else:
+            left.append(part)
+    return left
+
+
 def publish(
-    spark: SparkSession, path: str, load: str, schema: T.StructType, replaced: set[str], notes: dict | None = None
+    spark: SparkSession,
+    path: str,
+    load: str,
+    schema: T.StructType,
+    replaced: set[str],
+    notes: dict | None = None,
+    rewritten: set[str] = frozenset(),
 ) -> Version:
-    """Make a written load the owner of the partitions it holds.
+    """Add a written load's rows to the table, in place of what it rewrote.
 
-    ``replaced`` names partitions that the load rewrote; those without rows in
-    it leave the table.  ``notes`` are added to the table's notes.
+    ``replaced`` names partitions that it rewrote as a whole, ``rewritten``
+    single data files.  Columns that the table lacks are added to it, NULL in
+    earlier rows.  ``notes`` are added to the table's notes.
     """
     before = read_version(spark, path) or Version(0, schema, {})
-    loads = {p: owner for p, owner in before.loads.items() if p not in replaced}
-    loads |= dict.fromkeys(list_subdirs(spark, f"{path}/data/load={load}"), load)
-    version = Version(before.number + 1, before.schema, loads, before.notes | (notes or {}))
-    content = {"schema": version.schema.jsonValue(), "loads": loads, "notes": version.notes}
+    gone: dict[str, set[str]] = {}
+    for file in rewritten:
+        gone.setdefault(file.split("/")[1], set()).add(file)
+    parts = {p: without_files(spark, path, own, gone.get(p, set())) for p, own in before.parts.items() if p not in replaced}
+    for partition in list_subdirs(spark, f"{path}/data/load={load}"):
+        parts.setdefault(partition, []).append(f"load={load}/{partition}")
+    parts = {p: own for p, own in parts.items() if own}
+    version = Version(before.number + 1, wider_schema(before.schema, schema), parts, before.notes | (notes or {}))
+    content = {"schema": version.schema.jsonValue(), "parts": parts, "notes": version.notes}
     draft = f"{path}/_versions/.{load}"
     write_note(spark, draft, json.dumps(content))
     move_new(spark, draft, f"{path}/_versions/{version.number:010}.json")
@@ -107,8 +158,9 @@ def unpublished_loads(spark: SparkSession, path: str) -> list[str]:
     """Load folders that no version of the table uses: space that stopped loads hold."""
     used = set()
     for name in list_files(spark, f"{path}/_versions"):
-        used |= set(json.loads(read_note(spark, f"{path}/_versions/{name}"))["loads"].values())
-    return [f for f in list_subdirs(spark, f"{path}/data") if f.removeprefix("load=") not in used]
+        parts = json.loads(read_note(spark, f"{path}/_versions/{name}"))["parts"]
+        used |= {part.split("/")[0] for own in parts.values() for part in own}
+    return [f for f in list_subdirs(spark, f"{path}/data") if f not in used]
 
 
 def require_free(spark: SparkSession, path: str) -> None:

@@ -19,12 +19,12 @@ import dataclasses
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard import TRIP_KEY
 from tripyard.operators.dedup import best_versions
-from tripyard.operators.upsert import merge_upsert
+from tripyard.operators.upsert import merge_upsert, with_keys_in
 from tripyard.session import new_work_dir, read_note, shared_root, write_note
 from tripyard.sinks import snapshots
 
@@ -33,12 +33,17 @@ PARTITION_COLUMN = "pickup_day"
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
-    """Where a day-partitioned table lives: a folder or a catalogue name."""
+    """Where a day-partitioned table lives: a folder or a catalogue name.
+
+    ``rows_per_file`` and ``order`` shape the data files of a folder table (see ``snapshots.write_load``).
+    """
 
     path: str | None = None
     name: str | None = None
     partition_col: str = PARTITION_COLUMN
     location: str | None = None
+    rows_per_file: int = 0
+    order: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if (self.path is None) == (self.name is None):
@@ -49,14 +54,14 @@ class PartitionedTable:
             return spark.catalog.tableExists(self.name)
         return snapshots.read_version(spark, self.path) is not None
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The table's rows; of a folder table also those of an earlier ``version``."""
+    def read(self, spark: SparkSession, version: int | None = None, file_col: str | None = None) -> DataFrame:
+        """The table's rows; of a folder table also those of an earlier ``version``, and each row's data file."""
         if self.name is not None:
             return spark.table(self.name)
         found = snapshots.read_version(spark, self.path, version)
         if found is None:
             raise FileNotFoundError(f"{self.path} holds no table" + (f" version {version}" if version else ""))
-        return snapshots.read_rows(spark, self.path, found)
+        return snapshots.read_rows(spark, self.path, found, file_col)
 
     def notes(self, spark: SparkSession) -> dict:
         """What loads noted about a folder table (nothing for other tables)."""
@@ -64,11 +69,12 @@ class PartitionedTable:
         return {"version": found.number, **found.notes} if found else {}
 
 
-def create_partitioned_table(spark: SparkSession, df: DataFrame, table: PartitionedTable) -> None:
+def create_partitioned_table(spark: SparkSession, df: DataFrame, table: PartitionedTable, notes: dict | None = None) -> None:
     """Create the table from ``df``, partitioned by day, Snappy-compressed Parquet.
 
     For a catalogue table the namespace is created first if missing.  Rows
-    with a NULL day land in the default (NULL) partition.
+    with a NULL day land in the default (NULL) partition.  ``notes`` are kept
+    with a folder table.
     """
     if table.name is not None:
         rows = df.hint("rebalance", F.col(table.partition_col))
@@ -86,8 +92,8 @@ def create_partitioned_table(spark: SparkSession, df: DataFrame, table: Partitio
     else:
         snapshots.require_free(spark, table.path)
         snapshots.discard_unpublished(spark, table.path)
-        load = snapshots.write_load(df, table.path, table.partition_col)
-        snapshots.publish(spark, table.path, load, df.schema, set())
+        load = snapshots.write_load(df, table.path, table.partition_col, table.rows_per_file, table.order)
+        snapshots.publish(spark, table.path, load, df.schema, set(), notes)
 
 
 def overwrite_days(spark: SparkSession, staged: DataFrame, table: PartitionedTable) -> None:
@@ -166,7 +172,7 @@ def replace_days(
     ``notes`` are kept with a folder table (see ``snapshots.Version``).
     """
     if table.path is not None:
-        load = snapshots.write_load(rows, table.path, table.partition_col)
+        load = snapshots.write_load(rows, table.path, table.partition_col, table.rows_per_file, table.order)
         snapshots.publish(spark, table.path, load, rows.schema, {snapshots.partition_name(table.partition_col, d) for d in days}, notes)
         return
     stage = stage_dir or new_work_dir(spark, "stage")
@@ -251,12 +257,17 @@ def merged_days(
     its time); those two small sets are checked as well, with filters the
     Parquet scan can answer from partition values and NULL counts, and any
     day holding a matched row joins the rewrite.
+
+    Columns that only one side has are NULL in the rows of the other.
     """
     if days is None:
         days = touched_days(source, table.partition_col)
     days = list(days) + extra_matched_days(spark, source, table, days, keys, day_source, null_safe)
     target = table.read(spark).where(day_filter(days, table.partition_col))
-    return merge_upsert(target.select(*source.columns), source, keys, null_safe=null_safe), days
+    schema = snapshots.wider_schema(target.schema, source.schema)
+    if table.name is not None and len(schema) > len(target.columns):
+        raise ValueError(f"{table.name} lacks columns: {schema.names[len(target.columns):]}")
+    return merge_upsert(snapshots.with_schema(target, schema), snapshots.with_schema(source, schema), keys, null_safe=null_safe), days
 
 
 def upsert_table(
@@ -293,6 +304,71 @@ def upsert_table(
     )
 
 
+@dataclasses.dataclass
+class FileUpsertCounts:
+    inserted: int
+    updated: int
+    kept_in_rewritten_files: int
+    files_rewritten: int
+
+
+def upsert_matching_files(
+    spark: SparkSession,
+    source: DataFrame,
+    table: PartitionedTable,
+    keys: list[str] = TRIP_KEY,
+    day_source: str = "pickup_datetime",
+    notes: dict | None = None,
+) -> FileUpsertCounts:
+    """Upsert a key-unique ``source`` into a folder table, rewriting only data files that hold one of its keys.
+
+    For small late loads into large days.  A first scan reads the keys of the
+    source's days to find those files; all other files stay, and new
+    rows go to files of their own.  The result holds the rows that
+    ``upsert_table`` gives.  ``source`` should be materialised.
+    """
+    if table.path is None:
+        raise ValueError("only folder tables know their data files")
+    clean_up(spark, table)
+    pc = table.partition_col
+    days = touched_days(source, pc)
+    days += extra_matched_days(spark, source, table, days, keys, day_source, True)
+    target = table.read(spark, file_col="_file").where(day_filter(days, pc)).select("_file", *keys)
+    files = [r[0] for r in with_keys_in(target, source, keys).select("_file").distinct().collect()]
+
+    schema = snapshots.wider_schema(table.read(spark).schema, source.schema)
+    old = snapshots.with_schema(snapshots.read_parts(spark, table.path, table.read(spark).schema, files), schema)
+    merged = merge_upsert(old, snapshots.with_schema(source, schema), keys)
+    labels = Observation("file_upsert_labels")
+    changes = [F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "updated", "kept")]
+    rows = merged.observe(labels, *changes).drop("change")
+    load = snapshots.write_load(rows, table.path, pc, table.rows_per_file, table.order)
+    snapshots.publish(spark, table.path, load, schema, set(), notes, set(files))
+    counts = labels.get
+    return FileUpsertCounts(int(counts["inserted"]), int(counts["updated"]), int(counts["kept"]), len(files))
+
+
+def row_moves(spark: SparkSession, table: PartitionedTable, before: int) -> DataFrame:
+    """Each row of a folder table with its data file (``data_file``) and the one it had in version ``before`` (``old_file``).
+
+    ``old_file`` is NULL for rows that the earlier version lacks.  Of equal
+    rows each is matched with another one.
+    """
+    new, old = table.read(spark, file_col="data_file"), table.read(spark, before, "old_file")
+    columns = old.columns[:-1]
+    old_files = old.select("old_file").distinct()
+    stayed = new.join(old_files, F.col("data_file") == F.col("old_file"))
+    moved = new.join(old_files, F.col("data_file") == F.col("old_file"), "left_anti")
+    left = old.join(new.select("data_file").distinct(), F.col("data_file") == F.col("old_file"), "left_anti")
+
+    def numbered(rows: DataFrame, file_col: str) -> DataFrame:
+        return rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*columns).orderBy(file_col)))
+
+    moved = numbered(moved, "data_file").withColumn("_row", F.struct(*columns, "_copy"))
+    left = numbered(left, "old_file").select(F.struct(*columns, "_copy").alias("_old_row"), "old_file")
+    return stayed.unionByName(moved.join(left, F.col("_row") == F.col("_old_row"), "left").select(*new.columns, "old_file"))
+
+
 def merge_into_catalog(source: DataFrame, name: str, keys: list[str] = TRIP_KEY, null_safe: bool = True) -> None:
     """MERGE a key-unique ``source`` into a catalogue table that supports it.
 
