@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripyard.llm import byte_bpe, exact_dedup, fingerprints, jaccard_join, language, main_text, mixing, repeated_bytes
 from tripyard.llm import repeated_windows, sharding
@@ -266,6 +267,27 @@ def test_main_text_keeps_the_article_only(spark):
     assert (found[2][1], found[3][1], found[4][1]) == ("", "", "no markup")
 
 
+def test_hosts_vote_out_repeated_containers_only(spark):
+    """Made-up pages: class names say nothing, one box is the same on every page, introductions stand beside the text."""
+
+    def page(i: int) -> str:
+        return (
+            f"<body><div class=qa><p>Introduction {i}</p></div><div class=qb><p>{f'Long story number {i} goes on. ' * 20}</p></div>"
+            f"<div class=qc>Call us today</div><div class=qd><a href=/{i}>Read part {i}</a></div></body>"
+        )
+
+    def text(i: int) -> str:
+        return f"Introduction {i}\n{('Long story number ' + str(i) + ' goes on. ') * 20}".strip()
+
+    rows = [(i, "http://many.example/x", page(i)) for i in range(5)]
+    rows += [(i, "http://copies.example/x", page(9)) for i in range(10, 16)]  # six copies of one page agree on nothing
+    rows += [(20, "http://many.example/y", "<body><div class=qc>Call us today</div></body>"), (21, "http://many.example/z", None)]
+    found = by_id(main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert [found[i][1] for i in range(5)] == [text(i) for i in range(5)]
+    assert {found[i][1] for i in range(10, 16)} == {f"{text(9)}\nCall us today\nRead part 9"}
+    assert (found[20][1], found[21][1]) == ("Call us today", "")
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for operator in (
@@ -277,3 +299,4 @@ def test_empty_tables(docs):
         mixing.mix_sources,
     ):
         assert operator(none).count() == 0
+    assert main_text.main_text(none.select(F.col("doc_id").alias("page_id"), F.col("source").alias("url"), F.col("text").alias("html"))).count() == 0

@@ -1,7 +1,8 @@
-"""Main text of web pages, from containers that the pages of a host agree on."""
+"""Main text of web pages, without the containers that the pages of a host vote out."""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.corpus import read_table, saved
 
-SHARE = 0.85
+# A host can vote a container path out once so many different pages hold it.
+LEAST_PAGES = 4
+# It does if at most one in so many of them has a text of its own there, or if most of the text is links.
+PAGES_PER_TEXT = 4
+MOST_LINKED = 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -74,7 +79,7 @@ class Page:
     """The text blocks of a page and the containers they stand in, without page furniture."""
 
     def __init__(self, html: str, forms: bool = False):
-        self.paths, self.parents, self.tags = [""], [-1], [""]
+        self.paths = [""]
         self.blocks: list[tuple[int, str, float]] = []  # container, text, share of it outside links
         self._read(html, forms)
 
@@ -144,38 +149,27 @@ class Page:
             label = ".".join([tag, *sorted({re.sub(r"\d+", "", c).lower() for c in attributes.get("class", "").split()})])
             parent = stack[-1][1]
             self.paths.append(f"{self.paths[parent]}>{label}" if tag not in ("html", "body") else label)
-            self.parents.append(parent)
-            self.tags.append(tag)
             stack.append((tag, len(self.paths) - 1, False))
         if not stack[-1][2]:
             parts.append(html[at:])
         close_block()
 
-    def best_container(self) -> tuple[str, float]:
-        """Path and score of the container that holds most of the page's running text most closely."""
-        score = [0.0] * len(self.paths)
+    def containers(self) -> dict[str, tuple[str, float]]:
+        """For each path the text directly in its containers, and their score: how much of it runs outside links."""
+        found: dict[str, tuple[str, float]] = {}
         for container, text, plain in self.blocks:
-            score[container] += len(text) * plain
-        for i in range(len(score) - 1, 0, -1):
-            score[self.parents[i]] += score[i]
-        best = 0
-        for i in range(1, len(score)):
-            if self.parents[i] == best and score[i] >= SHARE * score[0] > 0:
-                best = i
-        # A title may stand beside the running text, so the article around it counts as the container.
-        around, i = best, best
-        while i > 0:
-            if self.tags[i] in ("article", "main") and self.tags[around] != "article":
-                around = i
-            i = self.parents[i]
-        return self.paths[around], score[around]
-
-    def text_in(self, path: str) -> str:
-        """Blocks inside every container with this path, in page order, one a line."""
-        inside = [False] * len(self.paths)
-        for i, own in enumerate(self.paths):
-            inside[i] = own == path or (i > 0 and inside[self.parents[i]])
-        return "\n".join(text for container, text, _ in self.blocks if inside[container])
+            before, score = found.get(self.paths[container], ("", 0.0))
+            found[self.paths[container]] = (f"{before}\n{text}", score + len(text) * plain)
+        return found
+
+    def text_without(self, paths: set[str]) -> str:
+        """All blocks but those directly in containers with these paths, in page order, one a line.
+
+        The path with the highest score stays, whatever its host says.
+        """
+        containers = self.containers()
+        best = max(containers, key=lambda path: containers[path][1], default="")
+        return "\n".join(text for container, text, _ in self.blocks if self.paths[container] == best or self.paths[container] not in paths)
 
 
 def read_page(html: str) -> Page:
@@ -184,20 +178,35 @@ def read_page(html: str) -> Page:
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The container path that the pages of each host agree on: host and path.
+    """The container paths (tags and classes without digits) that each host votes out: host and paths.
 
-    Every page votes for the path of its best container (tags and classes
-    without digits) with the length of the running text in it.
+    Every page scores its containers; the text of the best one tells different
+    pages from copies.  A path is page furniture if the host's pages nearly all
+    have the same text there, or mostly links.
     """
 
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [read_page(html).best_container() for html in batch["html"]]
-            yield pd.DataFrame({"host": batch["host"], "path": [p for p, _ in found], "votes": [v for _, v in found]})
+            votes = []
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                containers = read_page(html).containers()
+                page = _digest(max(containers.values(), key=lambda c: c[1], default=("", 0))[0])
+                votes += [(host, path, page, _digest(text), len(text), plain) for path, (text, plain) in containers.items()]
+            yield pd.DataFrame(votes, columns=["host", "path", "page", "own", "size", "plain"])
 
     rows = pages.select(_host(url_col).alias("host"), F.coalesce(html_col, F.lit("")).alias("html"))
-    votes = rows.mapInPandas(vote, "host string, path string, votes double").groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    return votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path"))
+    votes = rows.mapInPandas(score, "host string, path string, page long, own long, size long, plain double")
+    # Copies of a page vote once.
+    once = votes.groupBy("host", "path", "page", "own").agg(F.max("size").alias("size"), F.max("plain").alias("plain"))
+    counts = once.groupBy("host", "path").agg(
+        F.count_distinct("page").alias("pages"), F.count_distinct("own").alias("texts"), (1 - F.sum("plain") / F.sum("size")).alias("linked")
+    )
+    out = (F.col("texts") * PAGES_PER_TEXT <= F.col("pages")) | (F.col("linked") > MOST_LINKED)
+    return counts.where((F.col("pages") >= LEAST_PAGES) & out).groupBy("host").agg(F.collect_list("path").alias("paths"))
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
 def _host(url_col: str):
@@ -207,27 +216,25 @@ def _host(url_col: str):
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The article of every page: page_id, url and text.
 
-    Text comes from the containers with the path its host agrees on; a page
-    without such a container uses its own best one.  Menus, headers, footers,
-    sidebars, notices, adverts, forms and comments are left out by tag, role
-    and class.  Null or empty html, and pages without running text, give
-    empty text.  Pages without a host (null or relative url) vote together.
+    Menus, headers, footers, sidebars, notices, adverts, forms and comments are
+    left out by tag, role and class, and with them the containers that the
+    page's host votes out (see ``host_paths``); everything else stays.  Null or
+    empty html gives empty text.  Pages without a host (null or relative url)
+    vote together.
     """
     # Saved so that its real size decides how it is joined: few hosts are broadcast, many are shuffled.
     paths = saved(host_paths(pages, url_col, html_col), "host-paths")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = []
-            for html, path in zip(batch["html"], batch["path"], strict=True):
-                page = read_page(html)
-                texts.append(page.text_in(path or "") if path in page.paths else page.text_in(page.best_container()[0]))
+            voted_out = [set() if paths is None else set(paths) for paths in batch["paths"]]
+            texts = [read_page(html).text_without(paths) for html, paths in zip(batch["html"], voted_out, strict=True)]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     rows = pages.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"), _host(url_col).alias("host")
     )
-    return rows.join(paths, "host", "left").select("page_id", "url", "html", "path").mapInPandas(
+    return rows.join(paths, "host", "left").select("page_id", "url", "html", "paths").mapInPandas(
         extract, "page_id long, url string, text string"
     )
 
