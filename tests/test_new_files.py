@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tripyard.plans import bronze, new_files
@@ -20,15 +19,13 @@ def content(rows, columns=VALUES):
     return sorted(map(str, rows.select(*columns).collect()))
 
 
-@pytest.fixture
-def raw(spark, data_root):
-    tables = f"{data_root}/odd"
+def raw(spark, tables):
     return [read_table(spark, tables, name) for name in ("raw_files", "raw_trips", "bronze_trips")]
 
 
-def test_files_in_any_order_give_the_full_load(spark, raw, scratch):
+def test_files_in_any_order_give_the_full_load(spark, data_root, scratch):
     """The newer half of the files comes first; each load takes only files that are new to it."""
-    listing, rows, trips = raw
+    listing, rows, trips = raw(spark, f"{data_root}/odd")
     tables = [T.PartitionedTable(path=f"{scratch}/{name}") for name in ("full", "new")]
     for table in tables:
         T.create_partitioned_table(spark, trips.select(*bronze.BRONZE_ORDER), table)
@@ -51,18 +48,18 @@ def test_files_in_any_order_give_the_full_load(spark, raw, scratch):
     assert table.notes(spark)["version"] == version
 
 
-def test_late_file_rewrites_only_files_with_a_replaced_trip(spark, raw, scratch):
-    listing, rows, trips = raw
+def test_late_file_rewrites_only_files_with_a_replaced_trip(spark, data_root, scratch):
+    listing, rows, trips = raw(spark, f"{data_root}/sf0.001")
     files = raw_zone.probe_files(raw_zone.discover_files(listing)).where("readable")
-    path = raw_zone.file_row_counts(files, rows).orderBy(F.desc("rows"), "path").first()["path"]
+    path = raw_zone.file_row_counts(files, rows).where("rows >= 30").orderBy("rows", "path").first()["path"]
     late = files.where(F.col("path") == path)
     by_day, by_file = T.PartitionedTable(path=f"{scratch}/days"), T.PartitionedTable(path=f"{scratch}/files", rows_per_file=5, order=("pickup_datetime",))
     for table in (by_day, by_file):
         T.create_partitioned_table(spark, trips.select(*bronze.BRONZE_ORDER), table)
     bronze.raw_to_bronze(spark, listing.where(F.col("path") == path), rows, by_day, AT)
-    before = by_file.read(spark, file_col="file").select("file").distinct().count()
     for _ in range(2):  # the second load meets days that are spread over several loads' files
         version = by_file.notes(spark)["version"]
+        before = by_file.read(spark, file_col="file").select("file").distinct().count()
         counts = bronze.late_files_to_bronze(spark, late, rows, by_file, AT)
         assert content(by_file.read(spark), bronze.BRONZE_ORDER) == content(by_day.read(spark), bronze.BRONZE_ORDER)
         assert 0 < counts.files_rewritten < before
