@@ -136,3 +136,14 @@ def test_day_whose_rows_all_move_is_emptied(spark, scratch):
     T.create_partitioned_table(spark, spark.createDataFrame([(None, 1, "old", D2)], schema), table)
     T.upsert_table(spark, spark.createDataFrame([(None, 1, "new", None)], schema), table, keys=["t", "k"], day_source="t")
     assert [(r["k"], r["v"], r["day"]) for r in table.read(spark).collect()] == [(1, "new", None)]
+
+
+def test_days_of_any_size_have_several_data_files(spark, scratch):
+    """Also where all rows of a day are equal; a larger day has no more files than its rows need."""
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day", rows_per_file=50, order=("k1",), files_per_day=4)
+    rows = [(1, 1, "a", D1)] * 8 + [(i, 1, "b", D2) for i in range(100)] + [(i, 1, "c", None) for i in range(400)]
+    T.create_partitioned_table(spark, _frame(spark, rows), table)
+    files = table.read(spark, file_col="file").groupBy("day").agg(F.countDistinct("file").alias("files"), F.count("*").alias("rows"))
+    got = {r["day"]: (r["files"], r["rows"]) for r in files.collect()}
+    assert got[D1] == (4, 8) and got[D2] == (4, 100)
+    assert got[None][1] == 400 and 8 <= got[None][0] <= 12
