@@ -147,3 +147,28 @@ def test_days_of_any_size_have_several_data_files(spark, scratch):
     got = {r["day"]: (r["files"], r["rows"]) for r in files.collect()}
     assert got[D1] == (4, 8) and got[D2] == (4, 100)
     assert got[None][1] == 400 and 8 <= got[None][0] <= 12
+
+
+def test_merged_rows_are_shuffled_once(spark, scratch):
+    """The rows of a load and of the days it touches meet by key in one shuffle, which also serves the write."""
+    schema = "t timestamp, k int, v string, day date"
+    t1 = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    T.create_partitioned_table(spark, spark.createDataFrame([(t1, 1, "a", D1), (t1, 2, "b", D1)], schema), table)
+    source = spark.createDataFrame([(t1, 2, "c", D1)], schema)
+    merged, _ = T.merged_days(spark, source, table, ["t", "k"], day_source="t", slices=2)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert sorted((r["k"], r["v"], r["change"]) for r in merged.collect()) == [(1, "a", "kept"), (2, "c", "updated")]
+
+
+def test_days_cut_into_slices_keep_every_row(spark, scratch, monkeypatch):
+    monkeypatch.setattr(T, "ROWS_PER_SLICE", 3)
+    schema = "t timestamp, k int, v string, day date"
+    t1 = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
+    table = T.PartitionedTable(path=f"{scratch}/t", partition_col="day")
+    T.create_partitioned_table(spark, spark.createDataFrame([(t1, k, "old", D1) for k in range(20)], schema), table)
+    source = spark.createDataFrame([(t1, k, "new", D1) for k in range(10, 30)], schema)
+    counts = T.upsert_table(spark, source, table, keys=["t", "k"], day_source="t")
+    assert sorted((r["k"], r["v"]) for r in table.read(spark).collect()) == [(k, "old" if k < 10 else "new") for k in range(30)]
+    assert (counts.inserted, counts.updated, counts.kept_in_touched_days, counts.rows_after) == (10, 10, 10, 30)
