@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,18 @@ def test_token_ids_match_the_library_and_decode_back(docs):
         assert bytes(found[i][1]) == (text or "").encode()
 
 
+def test_long_batches_are_encoded_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 1000)
+    vocabulary = byte_bpe.read_vocabulary()
+    texts = ["one two " * 50, None, "", "three " * 500, *["four"] * 400]
+    parts = list(byte_bpe.encode_slices(pa.array(texts), byte_bpe._Words(vocabulary)))
+    starts = np.cumsum([0, *map(len, parts)])
+    for first, last in zip(starts, starts[1:]):
+        assert last - first == 1 or sum(len(t or "") for t in texts[first:last]) <= 1000
+    ids = [i for part in parts for i in part.to_pylist()]
+    assert [None if i is None else b"".join(vocabulary[n] for n in np.frombuffer(i, "<u4")).decode() for i in ids] == texts
+
+
 def test_shards_are_contiguous_and_balanced(docs):
     found = sorted(by_id(sharding.balanced_shards(docs, 3)).items())
     sizes = [len((t or "").encode()) + 1 for t in made_up_texts().values()]

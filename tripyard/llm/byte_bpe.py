@@ -9,17 +9,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.corpus import read_table, text_or_empty
+from tripyard.llm.word_tokens import text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's published split pattern: merges never cross its matches.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_WORDS = 1_000_000
 CACHED_CHARS = 100
+SLICE_BYTES = 2 << 20
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -78,18 +81,28 @@ class _Words(dict):
         return ids
 
 
+def encode_slices(texts: pa.Array, words: _Words) -> Iterator[pa.Array]:
+    """Packed ids of a batch of texts, in parts with texts of ``SLICE_BYTES`` or a single one.
+
+    Words as Python objects take several times the memory of their text, so only a part's are made at a time.
+    """
+    pattern = regex.compile(SPLIT)
+    for part in text_slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES):
+        found = (None if t is None else b"".join([words[w] for w in pattern.findall(t)]) for t in part.column("text").to_pylist())
+        yield pa.array(found, pa.binary())
+
+
 def encode(text: Column, vocabulary: list[bytes]) -> Column:
     """Token ids of whole texts, packed as little-endian unsigned 32-bit integers.
 
     A task merges each distinct word once.  Null gives null, empty text no ids.
     """
-    pattern = regex.compile(SPLIT)
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _Words(vocabulary)
         for batch in batches:
-            yield pd.Series([None if t is None else b"".join([words[w] for w in pattern.findall(t)]) for t in batch], dtype=object)
+            yield from encode_slices(batch, words)
 
     return packed(text)
 
